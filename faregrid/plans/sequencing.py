@@ -1,10 +1,11 @@
-"""Numbering rows in order without funnelling a group through one task.
+"""Numbering and running counts without funnelling a group through one task.
 
 A ``row_number`` window over a whole table, or over one hot key, runs in a
-single task. ``sequence_rows`` numbers rows with a range-partitioned sort
-instead: each partition numbers its own rows, and a tiny table of per-partition
-counts turns local positions into global ones. A hot group is spread over many
-partitions by the order columns, so no task holds more than its share.
+single task. Here rows are sorted with a range-partitioned shuffle instead:
+each partition counts its own rows, and a small table of per-partition totals
+(at most one row per group and partition) turns local counts into counts
+over the whole group. A hot group is spread over many partitions by its
+order columns, so no task holds more than its share.
 """
 
 from __future__ import annotations
@@ -19,30 +20,43 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def sequence_rows(df: DataFrame, order: list, group: list | None = None,
-                  name: str = "seq") -> DataFrame:
-    """Add ``name`` = 1, 2, ... following ``order`` within each ``group``.
+def running_count(df: DataFrame, order: list, group: list | None = None,
+                  flag: Column | None = None, name: str = "seq") -> DataFrame:
+    """Add ``name``: rows of the group up to and including this one (in
+    ``order``) for which ``flag`` holds; with no flag, the row number.
 
     ``order`` (names or sort Columns) must make rows unique within a group,
-    so the numbering is deterministic. The sorted rows are checkpointed to
-    the shared checkpoint folder so partition ids stay fixed across retries.
+    so the result is deterministic. The sorted rows are checkpointed to the
+    shared checkpoint folder, so partition ids stay fixed across task retries.
     """
     group = list(group or [])
     keys = [*[F.col(g) for g in group], *[_as_col(o) for o in order]]
+    flag = F.lit(1) if flag is None else F.when(flag, 1).otherwise(0)
     checkpoint_root(df.sparkSession)
-    staged = (df.repartitionByRange(*keys)
+    staged = (df.withColumn("_flag", flag)
+              .repartitionByRange(*keys)
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    blocks = staged.groupBy(*group, "_pid").agg(
-        F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    local = Window.partitionBy(*group, "_pid").orderBy("_idx").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    staged = staged.withColumn("_local", F.sum("_flag").over(local))
+    blocks = staged.groupBy(*group, "_pid").agg(F.sum("_flag").alias("_n"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = staged.join(blocks.select(*group, "_pid", "_first", "_before"),
-                         [*group, "_pid"])
-    return (joined.withColumn(name, (F.col("_before") + F.col("_idx")
-                                     - F.col("_first") + 1).cast("long"))
-            .drop("_pid", "_idx", "_first", "_before"))
+    blocks = blocks.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
+                           F.col("_pid").alias("_bpid"), "_before")
+    cond = F.col("_pid") == F.col("_bpid")
+    for i, g in enumerate(group):
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    joined = staged.join(blocks, cond).drop("_bpid", *[f"_g{i}" for i in range(len(group))])
+    return (joined.withColumn(name, (F.col("_before") + F.col("_local")).cast("long"))
+            .drop("_flag", "_pid", "_idx", "_local", "_before"))
+
 
+def sequence_rows(df: DataFrame, order: list, group: list | None = None,
+                  name: str = "seq") -> DataFrame:
+    """Add ``name`` = 1, 2, ... following ``order`` within each ``group``."""
+    return running_count(df, order, group, None, name)

@@ -60,3 +60,25 @@ def sequence_rows(df: DataFrame, order: list, group: list | None = None,
                   name: str = "seq") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` within each ``group``."""
     return running_count(df, order, group, None, name)
+
+
+REQUEST_ORDER = ["ts", "request_id"]
+
+
+def request_position() -> Column:
+    """Position of a request in processing order: by time, then id."""
+    return F.struct(*[F.col(c) for c in REQUEST_ORDER])
+
+
+def first_eligible(requests: DataFrame, key: list, eligible: Column,
+                   name: str = "_first") -> DataFrame:
+    """Add ``name``: the position (ts, request_id) of the earliest eligible
+    request of each key, null when the key has none.
+
+    This is the common shape of "the first request wins, later ones see the
+    changed state": a grouped ``min`` (partially aggregated before the
+    shuffle, so a hot key ships one row per map task) joined back by key.
+    """
+    firsts = (requests.filter(eligible)
+              .groupBy(*key).agg(F.min(request_position()).alias(name)))
+    return requests.join(firsts, key, "left")

@@ -60,3 +60,13 @@ def booked_seat_times(bookings: DataFrame) -> DataFrame:
     return (bookings.filter(~text_is("status", "cancelled"))
             .groupBy("schedule_id", text_key("seat_number").alias("seat_key"))
             .agg(F.min("booked_at").alias("booked_from")))
+
+
+def hold_requests_stream(log: DataFrame) -> DataFrame:
+    """``hold_requests`` over a stream already deduplicated by request_id."""
+    reqs = with_body_fields(requests_at(log, HOLD_PATH, method="POST", dedupe=False),
+                            "scheduleID", "seatNumber", "journeyDate")
+    return reqs.select(
+        "request_id", "ts", "event_time", "user_id", as_long("scheduleID").alias("schedule_id"),
+        F.col("seatNumber").alias("seat_number"), as_date("journeyDate").alias("journey_date"),
+        text_key("seatNumber").alias("seat_key"))

@@ -121,3 +121,18 @@ def record_promo_usage(spark: SparkSession, location: str) -> DataFrame:
 def match_accounts(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return admin.match_accounts(t.api_requests, t.users)
+
+
+def generate_timetable(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """New trips of the next fourteen days (before they get ids)."""
+    from faregrid.operators import timetable
+
+    t = Tables(spark, location)
+    return timetable.generate_timetable(t.routes, t.vehicles, t.schedules, as_of)
+
+
+def generation_summary(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from faregrid.operators import timetable
+
+    t = Tables(spark, location)
+    return timetable.generation_summary(t.routes, t.vehicles, t.schedules, as_of)

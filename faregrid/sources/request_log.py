@@ -26,13 +26,15 @@ def distinct_requests(log: DataFrame) -> DataFrame:
 
 
 def requests_at(log: DataFrame, path: str | None = None, *, method: str | None = None,
-                prefix: str | None = None, pattern: str | None = None) -> DataFrame:
+                prefix: str | None = None, pattern: str | None = None,
+                dedupe: bool = True) -> DataFrame:
     """Requests to one endpoint, one row per request_id.
 
     ``path`` matches exactly, ``prefix`` and ``pattern`` (a full-path regular
     expression) select endpoints with ids in the path. Equality and prefix
     filters reach the Parquet scan; the filter runs before deduplication so
-    only matching rows are shuffled.
+    only matching rows are shuffled. A stream that was already deduplicated
+    within its watermark passes ``dedupe=False``.
     """
     cond = F.lit(True)
     if method is not None:
@@ -43,7 +45,8 @@ def requests_at(log: DataFrame, path: str | None = None, *, method: str | None =
         cond = cond & F.col("path").startswith(prefix)
     if pattern is not None:
         cond = cond & F.col("path").rlike(pattern)
-    return distinct_requests(log.filter(cond))
+    selected = log.filter(cond)
+    return distinct_requests(selected) if dedupe else selected
 
 
 def with_body_fields(df: DataFrame, *names: str) -> DataFrame:

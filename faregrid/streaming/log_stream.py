@@ -36,14 +36,26 @@ def read_log_stream(spark: SparkSession, folder: str, file_glob: str = "api_requ
 
 
 def write_end_marker(spark: SparkSession, folder: str) -> None:
+    """Add the end marker file to ``folder``."""
     row = [(-1, END_MARKER_TS, END_MARKER_PATH, None, "END", END_MARKER_PATH, 0, None)]
     schema = SCHEMAS["api_requests"]
-    spark.createDataFrame(row, schema).coalesce(1).write.mode("errorifexists").parquet(folder)
+    spark.createDataFrame(row, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-def with_end_marker(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
-    """``log`` followed by an end marker stream read from ``folder``."""
-    write_end_marker(spark, folder)
+def _make_folder(spark: SparkSession, folder: str) -> None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+
+def with_end_marker(spark: SparkSession, log: DataFrame, folder: str,
+                    finish: bool) -> DataFrame:
+    """``log`` joined by the marker stream of ``folder`` (always part of the
+    query, so its sources stay the same across restarts); ``finish`` adds
+    the marker that closes a bounded run."""
+    _make_folder(spark, folder)
+    if finish:
+        write_end_marker(spark, folder)
     marker = spark.readStream.schema(SCHEMAS["api_requests"]).parquet(folder)
     return log.unionByName(marker)
 

@@ -57,3 +57,108 @@ def invalid_code_events(events: DataFrame) -> DataFrame:
     return events.filter(F.col("key").isNull()).select(
         "request_id", F.lit(None).cast("string").alias("contact_key"), "action",
         F.lit("invalid").alias("outcome"))
+
+
+CODE_TTL_MINUTES = 5
+
+
+def single_use_codes(events: DataFrame, ttl_minutes: int = CODE_TTL_MINUTES) -> DataFrame:
+    """Table-backed one-time codes: verdict of every code check.
+
+    Each issue stores a code row for the contact that expires ``ttl_minutes``
+    later (ended at the exact expiry instant). A check is held against the
+    latest code issued to the contact before it: 'none' without one,
+    'mismatch' when the entered code differs, 'expired' at or after expiry,
+    'used' when an earlier check already used that code, else 'verified'.
+    There is no attempt limit. The latest code is found with an as-of
+    lookup (``last`` ignoring nulls over the contact's events in order).
+    """
+    from pyspark.sql import Window
+
+    from faregrid.plans.sequencing import first_eligible, request_position
+
+    rows = events.filter(F.col("key").isNotNull() & F.col("action").isin("issue", "check"))
+    w = (Window.partitionBy("key").orderBy("ts", "request_id")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    issue = F.col("action") == "issue"
+    rows = rows.select(
+        "request_id", "ts", "key", "action", "code",
+        F.last(F.when(issue, F.col("request_id")), ignorenulls=True).over(w).alias("issue_id"),
+        F.last(F.when(issue, F.col("code")), ignorenulls=True).over(w).alias("issued_code"),
+        F.last(F.when(issue, F.col("ts")), ignorenulls=True).over(w).alias("issued_at"))
+    checks = rows.filter(F.col("action") == "check")
+    expired = F.col("ts") >= F.timestamp_add("MINUTE", F.lit(ttl_minutes), F.col("issued_at"))
+    reason = (F.when(F.col("issue_id").isNull(), F.lit("none"))
+              .when(F.coalesce(F.col("code") != F.col("issued_code"), F.lit(True)),
+                    F.lit("mismatch"))
+              .when(expired, F.lit("expired")))
+    checks = first_eligible(checks.withColumn("_reason", reason), ["issue_id"],
+                            F.col("_reason").isNull())
+    outcome = (F.when(F.col("_reason").isNotNull(), F.col("_reason"))
+               .when(request_position() == F.col("_first"), F.lit("verified"))
+               .otherwise(F.lit("used")))
+    return checks.select("request_id", F.col("key").alias("email_key"),
+                         outcome.alias("outcome"), F.col("issue_id").alias("issue_request_id"))
+
+
+REGISTER_PATH = "/api/auth/register"
+
+
+def registrations(log: DataFrame) -> DataFrame:
+    reqs = with_body_fields(requests_at(log, REGISTER_PATH, method="POST"),
+                            "firstName", "lastName", "email", "phone")
+    return reqs.select("request_id", "ts", F.col("firstName").alias("first_name"),
+                       F.col("lastName").alias("last_name"), "email", "phone")
+
+
+def onboard_users(regs: DataFrame, users: DataFrame, code_outcomes: DataFrame | None = None,
+                  require_names: bool = False, require_code: bool = False) -> DataFrame:
+    """Outcome of every passenger registration, with new user ids.
+
+    Rules in order: an email or a phone ('invalid'); both names when
+    ``require_names`` ('invalid'); with ``require_code``, a verified code
+    consumed by this registration ('not_verified', from the code replay);
+    an email not used by another account or an earlier registration of
+    this run, ignoring case and surrounding spaces ('email_taken'). New
+    accounts are passengers, active, created at the request time;
+    credentials are not stored.
+    """
+    from faregrid.plans.sequencing import first_eligible, request_position
+    from faregrid.sources.sinks import append_with_keys
+
+    key = F.lower(F.trim("email"))
+    taken = (users.filter(F.col("email").isNotNull())
+             .select(F.lower(F.trim("email")).alias("_key")).distinct()
+             .withColumn("_taken", F.lit(True)))
+    rows = regs.withColumn("_key", key).join(taken, "_key", "left")
+    reason = F.when(F.col("email").isNull() & F.col("phone").isNull(), F.lit("invalid"))
+    if require_names:
+        reason = reason.when(F.col("first_name").isNull() | F.col("last_name").isNull(),
+                             F.lit("invalid"))
+    if require_code and code_outcomes is not None:
+        verified = code_outcomes.filter(F.col("outcome") == "consumed").select(
+            "request_id", F.lit(True).alias("_verified"))
+        rows = rows.join(verified, "request_id", "left")
+        reason = reason.when(F.col("_verified").isNull(), F.lit("not_verified"))
+    reason = reason.when(F.col("_taken").isNotNull(), F.lit("email_taken"))
+    rows = rows.withColumn("_reason", reason)
+    rows = first_eligible(rows, ["_key"], F.col("_reason").isNull())
+    fresh = F.col("_key").isNull() | (request_position() == F.col("_first"))
+    outcome = (F.when(F.col("_reason").isNotNull(), F.col("_reason"))
+               .when(fresh, F.lit("registered")).otherwise(F.lit("email_taken")))
+    decided = rows.withColumn("outcome", outcome)
+    created = append_with_keys(users, decided.filter(F.col("outcome") == "registered"),
+                               "user_id", ["ts", "request_id"])
+    return decided.join(created.select("request_id", "user_id"), "request_id", "left").select(
+        "request_id", "email", "phone", "outcome", "user_id", "ts", "first_name", "last_name")
+
+
+def new_user_rows(outcomes: DataFrame) -> DataFrame:
+    """Users rows for accepted registrations (credentials are not stored)."""
+    return outcomes.filter(F.col("outcome") == "registered").select(
+        "user_id", "first_name", "last_name", "email", "phone",
+        *[F.lit(None).cast(t).alias(c) for c, t in [("nid", "string"), ("gender", "string"),
+                                                   ("dob", "date"), ("district", "string"),
+                                                   ("address", "string")]],
+        F.lit("passenger").alias("role"), F.lit(True).alias("is_active"),
+        F.col("ts").alias("created_at"))

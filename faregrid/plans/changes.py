@@ -136,3 +136,56 @@ def generation_summary(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF)
 
     t = Tables(spark, location)
     return timetable.generation_summary(t.routes, t.vehicles, t.schedules, as_of)
+
+
+def single_use_codes(spark: SparkSession, location: str) -> DataFrame:
+    """Verdict of every logged code check against table-backed codes."""
+    from faregrid.operators import accounts
+
+    return accounts.single_use_codes(accounts.code_events(Tables(spark, location).api_requests))
+
+
+def onboard_users(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome of every logged passenger registration."""
+    from faregrid.operators import accounts
+
+    t = Tables(spark, location)
+    out = accounts.onboard_users(accounts.registrations(t.api_requests), t.users)
+    return out.select("request_id", "email", "outcome", "user_id")
+
+
+def build_notifications(spark: SparkSession, location: str) -> DataFrame:
+    """Notifications fanned out from the booking, cancellation, listing,
+    purchase and swap jobs run over the same log."""
+    from pyspark.sql import functions as F
+
+    from faregrid.operators import notifications
+
+    t = Tables(spark, location)
+    log = t.api_requests
+    booked = bookings.new_bookings(
+        bookings.book_tickets(bookings.booking_requests(log), t.schedules, t.bookings,
+                              t.seat_holds), t.bookings).withColumn("ts", F.col("booked_at"))
+    cancelled = bookings.cancel_bookings(bookings.cancellations(log), t.bookings, t.users,
+                                         t.waitlist)
+    promoted = (cancelled.filter(F.col("promoted_waitlist_id").isNotNull())
+                .select("request_id", "ts", F.col("promoted_waitlist_id").alias("waitlist_id"))
+                .join(t.waitlist.select("waitlist_id", "user_id", "schedule_id", "journey_date"),
+                      "waitlist_id"))
+    listed = resale.list_tickets(resale.listing_requests(log), t.bookings, t.ticket_listings)
+    bought = resale.buy_listings(resale.purchase_requests(log), t.ticket_listings,
+                                 t.ticket_transfers)
+    swapped = resale.resolve_swaps(resale.swap_decisions(log), t.ticket_transfers,
+                                   t.ticket_listings, t.bookings)
+    return notifications.build_notifications(booked, cancelled, promoted, listed, bought,
+                                             swapped)
+
+
+def maintain_inbox(spark: SparkSession, location: str) -> DataFrame:
+    """The notifications snapshot after the logged inbox actions (stand-in
+    notifications, one per booking, as there is no notifications table)."""
+    from faregrid.operators import notifications, reports
+
+    t = Tables(spark, location)
+    return notifications.maintain_inbox(reports.booking_notifications(t.bookings),
+                                        notifications.inbox_actions(t.api_requests))

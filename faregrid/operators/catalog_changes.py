@@ -4,7 +4,8 @@ vehicles.
 A request table has ``request_id``, ``ts``, ``action`` (insert, update or
 deactivate), the target id for updates and deactivations, and the fields.
 Overwrites of one id apply in request order, so the last one decides each
-row's final values (``max_by`` over the request position). Inserts get new
+row's final values (``max_by`` over the request position); a deactivation
+changes only the active flag. Inserts get new
 ids above the current maximum in request order.
 """
 
@@ -26,17 +27,25 @@ def active_from_text(c) -> F.Column:
     return ~text_in(c, *INACTIVE_WORDS)
 
 
-def _apply(table: DataFrame, key: str, checked: DataFrame, fields: list) -> tuple:
+def _apply(table: DataFrame, key: str, checked: DataFrame, fields: list,
+           flag: str | None = None) -> tuple:
     """Outcome rows and the next snapshot for checked requests.
 
-    ``checked`` carries ``outcome`` and the typed target ``fields``.
+    ``checked`` carries ``outcome`` and the typed target ``fields``. The last
+    update of an id sets its fields; a deactivation sets only ``flag``, so
+    the flag follows whichever of the two came last.
     """
-    updates = checked.filter(F.col("outcome").isin("updated", "deactivated"))
+    updates = checked.filter(F.col("outcome") == "updated")
     last = updates.groupBy(key).agg(
         F.max_by(F.struct(*fields), request_position()).alias("_new"))
     current = table.join(last, key, "left").select(
         key, *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
                for c in table.columns if c != key])
+    if flag is not None:
+        toggles = (checked.filter(F.col("outcome").isin("updated", "deactivated"))
+                   .groupBy(key).agg(F.max_by(F.col(flag), request_position()).alias("_flag")))
+        current = current.join(toggles, key, "left").withColumn(
+            flag, F.coalesce(F.col("_flag"), F.col(flag))).drop("_flag")
     inserted = append_with_keys(table, checked.filter(F.col("outcome") == "inserted"), key,
                                 ["ts", "request_id"])
     snapshot = current.select(*table.columns).unionByName(inserted.select(*table.columns))
@@ -98,7 +107,7 @@ def upsert_routes(requests: DataFrame, routes: DataFrame):
                .when(F.col("origin").isNull() | F.col("destination").isNull(), F.lit("invalid"))
                .otherwise(F.lit("inserted")))
     fields = [c for c in routes.columns if c != "route_id"]
-    return _apply(routes, "route_id", rows.withColumn("outcome", outcome), fields)
+    return _apply(routes, "route_id", rows.withColumn("outcome", outcome), fields, "is_active")
 
 
 def upsert_vehicles(requests: DataFrame, vehicles: DataFrame):
@@ -133,4 +142,5 @@ def upsert_vehicles(requests: DataFrame, vehicles: DataFrame):
                .when(incomplete, F.lit("invalid"))
                .otherwise(F.lit("inserted")))
     fields = [c for c in vehicles.columns if c != "vehicle_id"]
-    return _apply(vehicles, "vehicle_id", rows.withColumn("outcome", outcome), fields)
+    return _apply(vehicles, "vehicle_id", rows.withColumn("outcome", outcome), fields,
+                  "is_active")

@@ -71,21 +71,20 @@ def single_use_codes(events: DataFrame, ttl_minutes: int = CODE_TTL_MINUTES) ->
     'mismatch' when the entered code differs, 'expired' at or after expiry,
     'used' when an earlier check already used that code, else 'verified'.
     There is no attempt limit. The latest code is found with an as-of
-    lookup (``last`` ignoring nulls over the contact's events in order).
+    lookup (``running_last`` over the contact's events in order).
     """
-    from pyspark.sql import Window
-
-    from faregrid.plans.sequencing import first_eligible, request_position
+    from faregrid.plans.sequencing import first_eligible, request_position, running_last
 
     rows = events.filter(F.col("key").isNotNull() & F.col("action").isin("issue", "check"))
-    w = (Window.partitionBy("key").orderBy("ts", "request_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     issue = F.col("action") == "issue"
-    rows = rows.select(
-        "request_id", "ts", "key", "action", "code",
-        F.last(F.when(issue, F.col("request_id")), ignorenulls=True).over(w).alias("issue_id"),
-        F.last(F.when(issue, F.col("code")), ignorenulls=True).over(w).alias("issued_code"),
-        F.last(F.when(issue, F.col("ts")), ignorenulls=True).over(w).alias("issued_at"))
+    latest = F.when(issue, F.struct(F.col("request_id").alias("id"), F.col("code").alias("code"),
+                                    F.col("ts").alias("at")))
+    rows = running_last(rows.select("request_id", "ts", "key", "action", "code"),
+                        ["ts", "request_id"], ["key"], latest, "_issue")
+    rows = rows.select("request_id", "ts", "key", "action", "code",
+                       F.col("_issue.id").alias("issue_id"),
+                       F.col("_issue.code").alias("issued_code"),
+                       F.col("_issue.at").alias("issued_at"))
     checks = rows.filter(F.col("action") == "check")
     expired = F.col("ts") >= F.timestamp_add("MINUTE", F.lit(ttl_minutes), F.col("issued_at"))
     reason = (F.when(F.col("issue_id").isNull(), F.lit("none"))

@@ -82,3 +82,40 @@ def first_eligible(requests: DataFrame, key: list, eligible: Column,
     firsts = (requests.filter(eligible)
               .groupBy(*key).agg(F.min(request_position()).alias(name)))
     return requests.join(firsts, key, "left")
+
+
+def running_last(df: DataFrame, order: list, group: list, value: Column,
+                 name: str) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` of the group up to and
+    including this row (in ``order``); an as-of lookup without funnelling a
+    hot group through one task.
+
+    Same plan as ``running_count``: each range partition carries its own
+    last value forward, and a small table of per-partition last values
+    supplies what earlier partitions left off with.
+    """
+    group = list(group)
+    keys = [*[F.col(g) for g in group], *[_as_col(o) for o in order]]
+    checkpoint_root(df.sparkSession)
+    staged = (df.withColumn("_value", value)
+              .repartitionByRange(*keys)
+              .sortWithinPartitions(*keys)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_idx", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    local = Window.partitionBy(*group, "_pid").orderBy("_idx").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    staged = staged.withColumn("_local", F.last("_value", ignorenulls=True).over(local))
+    blocks = staged.groupBy(*group, "_pid").agg(
+        F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_idx"))).alias("_end"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_carry", F.last("_end", ignorenulls=True).over(before))
+    blocks = blocks.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
+                           F.col("_pid").alias("_bpid"), "_carry")
+    cond = F.col("_pid") == F.col("_bpid")
+    for i, g in enumerate(group):
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    joined = staged.join(blocks, cond).drop("_bpid", *[f"_g{i}" for i in range(len(group))])
+    return (joined.withColumn(name, F.coalesce(F.col("_local"), F.col("_carry")))
+            .drop("_value", "_pid", "_idx", "_local", "_carry"))

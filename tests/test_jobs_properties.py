@@ -153,3 +153,15 @@ def test_swap_decisions_accept_at_most_one_offer_per_listing(spark):
         resale.swap_decisions(t.api_requests), t.ticket_transfers, t.ticket_listings,
         t.bookings), t.ticket_transfers)
     assert changed.count() == changed.select("transfer_id").distinct().count()
+
+
+def test_running_last_matches_window_with_a_hot_group(spark):
+    from faregrid.plans.sequencing import running_last
+
+    df = spark.range(0, 40_000).select(
+        F.when(F.col("id") < 25_000, F.lit(1)).otherwise(F.col("id") % 5).alias("g"), "id")
+    value = F.when(F.col("id") % 97 == 3, F.col("id") * 10)
+    got = running_last(df, ["id"], ["g"], value, "last_v")
+    w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    check = got.withColumn("want", F.last(value, ignorenulls=True).over(w))
+    assert check.filter(~F.col("last_v").eqNullSafe(F.col("want"))).count() == 0

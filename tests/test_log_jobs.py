@@ -33,3 +33,18 @@ def test_streaming_form_matches_sql(spark, name):
     location = sf_dir("0.01")
     sql = (OPERATORS / f"{name}.sql").read_text()
     assert_same_rows(getattr(streams, name)(spark, location), location, sql)
+
+
+def test_search_demand_matches_sql(spark):
+    location = sf_dir("0.01")
+    sql = (OPERATORS / "search_demand.sql").read_text()
+    assert_same_rows(streams.search_demand(spark, location), location, sql)
+
+
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
+def test_ingest_accounting_matches_sql(spark, sf, scratch_dir):
+    from faregrid.plans import ingest
+
+    location = sf_dir(sf) if sf != "odd" else str(Path(sf_dir("0.01")).parent / "odd")
+    sql = (OPERATORS.parent / "plans" / "ingest_tables.sql").read_text()
+    assert_same_rows(ingest.ingest_tables(spark, location, scratch_dir + "/out"), location, sql)

@@ -9,7 +9,9 @@ already committed and rewrites the rest, so no row is written twice.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,6 @@ from faregrid.sources.request_log import distinct_requests
 from faregrid.sources.schemas import REFERENCES, TABLE_NAMES
 from faregrid.sources.tables import load_table
 
-SUMMARY_COLUMNS = ["table_name", "rows_read", "duplicates_dropped", "rows_quarantined",
-                   "rows_written"]
-
-
 def _committed(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
@@ -29,8 +27,8 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def clean_table(raw: dict, name: str):
-    """(clean rows, quarantined rows with reason, deduplicated rows) of one table."""
+def flag_orphans(raw: dict, name: str):
+    """(rows with a ``_reason`` that is null for clean rows, deduplicated rows)."""
     df = raw[name]
     deduped = distinct_requests(df) if name == "api_requests" else df
     flagged = deduped.withColumn("_reason", F.lit(None).cast("string"))
@@ -44,38 +42,40 @@ def clean_table(raw: dict, name: str):
                        F.when(F.col(column).isNotNull() & F.col("_hit").isNull(),
                               F.lit(f"{column} not in {parent}"))))
                    .drop("_k", "_hit"))
-    clean = flagged.filter(F.col("_reason").isNull()).drop("_reason")
-    quarantined = flagged.filter(F.col("_reason").isNotNull())
-    return clean, quarantined, deduped
+    return flagged, deduped
 
 
-def ingest_tables(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """Write clean tables (and a quarantine per table) under ``out``; return
-    one summary row per table."""
-    out = out or run_folder(spark, "ingest_tables")
-    raw = {name: load_table(spark, location, name) for name in TABLE_NAMES}
-    summaries = []
-    for name in TABLE_NAMES:
-        clean, quarantined, deduped = clean_table(raw, name)
+def ingest_table(spark: SparkSession, raw: dict, name: str, out: str) -> tuple:
+    """Write one clean table and its quarantine; return its row accounting."""
+    flagged, deduped = flag_orphans(raw, name)
+    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         target = os.path.join(out, name)
         if not _committed(spark, target):
-            clean.write.mode("overwrite").parquet(target)
+            flagged.filter(F.col("_reason").isNull()).drop("_reason").write.mode(
+                "overwrite").parquet(target)
         q_target = os.path.join(out, "quarantine", name)
         if not _committed(spark, q_target):
-            quarantined.select(F.lit(name).alias("table_name"), "_reason",
-                               F.to_json(F.struct(*[c for c in deduped.columns])).alias("row")
-                               ).write.mode("overwrite").parquet(q_target)
-        written = spark.read.parquet(target)
-        q = spark.read.parquet(q_target)
-        summaries.append(spark.range(1).select(
-            F.lit(name).alias("table_name"),
-            raw[name].agg(F.count(F.lit(1))).scalar().alias("rows_read"),
-            (raw[name].agg(F.count(F.lit(1))).scalar()
-             - deduped.agg(F.count(F.lit(1))).scalar()).alias("duplicates_dropped"),
-            q.agg(F.count(F.lit(1))).scalar().alias("rows_quarantined"),
-            written.agg(F.count(F.lit(1))).scalar().alias("rows_written")))
-    summary = summaries[0]
-    for s in summaries[1:]:
-        summary = summary.unionByName(s)
-    return summary.select(*[F.col(c).cast("long") if c != "table_name" else F.col(c)
-                            for c in SUMMARY_COLUMNS])
+            (flagged.filter(F.col("_reason").isNotNull())
+             .select(F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
+                     F.to_json(F.struct(*deduped.columns)).alias("row"))
+             .write.mode("overwrite").parquet(q_target))
+        kept = flagged.agg(F.count(F.lit(1)).alias("n"),
+                           F.count_if(F.col("_reason").isNotNull()).alias("q")).first()
+    finally:
+        flagged.unpersist()
+    read = raw[name].count()
+    return (name, read, read - kept.n, kept.q, kept.n - kept.q)
+
+
+def ingest_tables(spark: SparkSession, location: str, out: str | None = None,
+                  parallel: int = 4) -> DataFrame:
+    """Write clean tables (and a quarantine per table) under ``out``; return
+    one summary row per table. Tables are ingested by concurrent Spark jobs."""
+    out = out or run_folder(spark, "ingest_tables")
+    raw = {name: load_table(spark, location, name) for name in TABLE_NAMES}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = list(pool.map(lambda n: ingest_table(spark, raw, n, out), TABLE_NAMES))
+    return spark.createDataFrame(rows, "table_name string, rows_read long, "
+                                 "duplicates_dropped long, rows_quarantined long, "
+                                 "rows_written long")

@@ -140,3 +140,42 @@ class HoldLifecycle:
         out["outcome"] = "extended" if live else "created"
         out["expires_at"] = ts + timedelta(minutes=HOLD_MINUTES)
         return {"holder": user, "expires_at": out["expires_at"]}, out
+
+
+API_LIMIT = 200
+AUTH_LIMIT = 20
+WINDOW_MINUTES = 15
+
+
+class RateLimitWindow:
+    """Per (client, 15-minute window): requests counted in time order.
+
+    The 201st and later requests of a window are over the limit; among the
+    others, the 21st and later auth requests are over the auth limit. A
+    window's state can be dropped once the watermark has passed its end.
+    """
+
+    output_fields = ["request_id", "client", "window_start", "outcome"]
+
+    @staticmethod
+    def initial():
+        return {"requests": 0, "auth": 0}
+
+    @staticmethod
+    def step(state, e):
+        out = {"request_id": e["request_id"], "client": e["client"],
+               "window_start": e["window_start"], "outcome": "ok"}
+        requests = state["requests"] + 1
+        auth = state["auth"]
+        if requests > API_LIMIT:
+            out["outcome"] = "over_limit"
+        elif e["is_auth"]:
+            auth += 1
+            if auth > AUTH_LIMIT:
+                out["outcome"] = "auth_over_limit"
+        return {"requests": requests, "auth": auth}, out
+
+    @staticmethod
+    def retire(key, watermark):
+        """True once the window (key = (client, window_start)) has closed."""
+        return key[1] + timedelta(minutes=WINDOW_MINUTES) < watermark

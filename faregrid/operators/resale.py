@@ -264,3 +264,116 @@ def swap_changes(outcomes: DataFrame, transfers: DataFrame) -> DataFrame:
                                               F.min("ts").alias("changed_at"))
 
 
+
+
+def _status_update(table: DataFrame, key: str, changes: DataFrame, extra: dict | None = None):
+    """``table`` with ``status`` (and ``extra`` columns) replaced for the keys
+    in ``changes`` (one row per key: key, _new_status, extra columns)."""
+    out = table.join(changes, key, "left").withColumn(
+        "status", F.coalesce(F.col("_new_status"), F.col("status")))
+    for col, src in (extra or {}).items():
+        out = out.withColumn(col, F.coalesce(F.col(src), F.col(col)))
+    return out.select(*table.columns)
+
+
+def new_listing_rows(outcomes: DataFrame, listings: DataFrame) -> DataFrame:
+    """Open listing rows for accepted listing requests, with new ids."""
+    from faregrid.sources.sinks import append_with_keys
+
+    made = outcomes.filter(F.col("outcome") == "listed").select(
+        "request_id", "ts", "booking_id", F.col("user_id").alias("seller_id"), "asking_price",
+        "listing_type", "want_description", "note", F.lit("open").alias("status"),
+        F.col("ts").alias("listed_at"), F.lit(None).cast("timestamp_ntz").alias("expires_at"))
+    return append_with_keys(listings, made, "listing_id", ["ts", "request_id"]).select(
+        *listings.columns)
+
+
+def apply_listings(bookings: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Bookings locked as listed by accepted listing requests."""
+    locked = outcomes.filter(F.col("outcome") == "listed").select(
+        "booking_id", F.lit("listed").alias("_new_status"))
+    return _status_update(bookings, "booking_id", locked)
+
+
+def apply_purchases(listings, bookings, transfers, outcomes):
+    """Next listings (transferred), bookings (moved to the buyer, confirmed)
+    and transfers (a completed, paid transfer per purchase, new ids)."""
+    from faregrid.sources.sinks import append_with_keys
+
+    bought = outcomes.filter(F.col("outcome") == "bought")
+    new_listings = _status_update(listings, "listing_id", bought.select(
+        "listing_id", F.lit("transferred").alias("_new_status")))
+    moved = bought.select("booking_id", F.lit("confirmed").alias("_new_status"),
+                          F.col("buyer_id").alias("_owner"))
+    new_bookings = _status_update(bookings, "booking_id", moved, {"user_id": "_owner"})
+    made = bought.select(
+        "request_id", "ts", "listing_id", "buyer_id", "payment_ref",
+        F.lit("paid").alias("payment_status"), F.lit("completed").alias("transfer_status"),
+        "platform_fee", "seller_receives", F.col("ts").alias("requested_at"),
+        F.col("ts").alias("completed_at"))
+    added = append_with_keys(transfers, made, "transfer_id", ["ts", "request_id"])
+    return new_listings, new_bookings, transfers.unionByName(added.select(*transfers.columns))
+
+
+def apply_offers(bookings, transfers, outcomes):
+    """Next bookings (offered ones locked as listed) and transfers (a pending
+    swap offer per accepted request, new ids)."""
+    from faregrid.sources.sinks import append_with_keys
+
+    offered = outcomes.filter(F.col("outcome") == "offered")
+    new_bookings = _status_update(bookings, "booking_id", offered.select(
+        F.col("offered_booking_id").alias("booking_id"), F.lit("listed").alias("_new_status")))
+    made = offered.select(
+        "request_id", "ts", "listing_id", F.col("user_id").alias("buyer_id"), "payment_ref",
+        F.lit("pending").alias("payment_status"), F.lit("pending").alias("transfer_status"),
+        F.lit(None).cast("decimal(10,2)").alias("platform_fee"),
+        F.lit(None).cast("decimal(10,2)").alias("seller_receives"),
+        F.col("ts").alias("requested_at"), F.lit(None).cast("timestamp_ntz").alias("completed_at"))
+    added = append_with_keys(transfers, made, "transfer_id", ["ts", "request_id"])
+    return new_bookings, transfers.unionByName(added.select(*transfers.columns))
+
+
+def apply_listing_cancellations(listings, bookings, outcomes):
+    """Next listings (cancelled) and bookings (listed ones back to confirmed)."""
+    done = outcomes.filter(F.col("outcome") == "cancelled")
+    new_listings = _status_update(listings, "listing_id", done.select(
+        "listing_id", F.lit("cancelled").alias("_new_status")))
+    new_bookings = _status_update(bookings, "booking_id", done.select(
+        "booking_id", F.col("booking_status_after").alias("_new_status")))
+    return new_listings, new_bookings
+
+
+def apply_swap_decisions(listings, bookings, transfers, outcomes):
+    """Next listings, bookings and transfers after the swap decisions.
+
+    Accepting swaps owners (the listing's booking goes to the offering buyer,
+    the offered booking to the seller), confirms both, completes the offer
+    and marks the listing transferred; rivals are cancelled and their offered
+    bookings unlocked; a declined offer unlocks its booking.
+    """
+    changes = swap_changes(outcomes, transfers)
+    new_transfers = (transfers.join(changes, "transfer_id", "left")
+                     .withColumn("transfer_status", F.coalesce("new_status", "transfer_status"))
+                     .withColumn("completed_at", F.when(F.col("new_status") == "completed",
+                                                        F.col("changed_at"))
+                                 .otherwise(F.col("completed_at")))
+                     .select(*transfers.columns))
+    accepted = outcomes.filter(F.col("outcome") == "accepted")
+    new_listings = _status_update(listings, "listing_id", accepted.select(
+        "listing_id", F.lit("transferred").alias("_new_status")))
+    owners = accepted.select(
+        F.explode(F.array(
+            F.struct(F.col("listing_booking_id").alias("booking_id"),
+                     F.col("buyer_id").alias("_owner")),
+            F.struct(F.col("offered_booking_id").alias("booking_id"),
+                     F.col("actor_id").alias("_owner")))).alias("o")).select("o.*")
+    unlocked = (changes.filter(F.col("new_status") == "cancelled")
+                .join(transfers.select("transfer_id", offered_booking_id().alias("booking_id")),
+                      "transfer_id").select("booking_id").distinct())
+    updates = (owners.withColumn("_new_status", F.lit("confirmed"))
+               .unionByName(unlocked.select("booking_id", F.lit(None).cast("long").alias("_owner"),
+                                            F.lit("confirmed").alias("_new_status")))
+               .groupBy("booking_id").agg(F.max("_owner").alias("_owner"),
+                                          F.first("_new_status").alias("_new_status")))
+    new_bookings = _status_update(bookings, "booking_id", updates, {"user_id": "_owner"})
+    return new_listings, new_bookings, new_transfers

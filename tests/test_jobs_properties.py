@@ -165,3 +165,42 @@ def test_running_last_matches_window_with_a_hot_group(spark):
     w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     check = got.withColumn("want", F.last(value, ignorenulls=True).over(w))
     assert check.filter(~F.col("last_v").eqNullSafe(F.col("want"))).count() == 0
+
+
+def test_purchase_snapshots_move_tickets(spark):
+    t = Tables(spark, sf_dir("0.01"))
+    out = resale.buy_listings(resale.purchase_requests(t.api_requests), t.ticket_listings,
+                              t.ticket_transfers)
+    listings, bookings_next, transfers = resale.apply_purchases(
+        t.ticket_listings, t.bookings, t.ticket_transfers, out)
+    bought = out.filter(F.col("outcome") == "bought")
+    moved = bought.join(bookings_next, "booking_id").filter(
+        (F.col("user_id") != F.col("buyer_id")) | (F.col("status") != "confirmed"))
+    assert moved.count() == 0
+    assert transfers.count() == t.ticket_transfers.count() + bought.count()
+    assert transfers.select("transfer_id").distinct().count() == transfers.count()
+    assert listings.count() == t.ticket_listings.count()
+
+
+def test_swap_snapshots_keep_every_booking_once(spark):
+    t = Tables(spark, sf_dir("0.01"))
+    out = resale.resolve_swaps(resale.swap_decisions(t.api_requests), t.ticket_transfers,
+                               t.ticket_listings, t.bookings)
+    _, bookings_next, transfers = resale.apply_swap_decisions(
+        t.ticket_listings, t.bookings, t.ticket_transfers, out)
+    assert bookings_next.count() == t.bookings.count()
+    assert transfers.count() == t.ticket_transfers.count()
+
+
+def test_strict_search_checks(spark):
+    rows = spark.createDataFrame(
+        [(1, None, "b", None), (2, "a", None, None), (3, "a", "a ", None), (4, "a", "b", None)],
+        "request_id long, origin string, destination string, journey_date date")
+    rows = rows.select("*", F.lower(F.rtrim("origin")).alias("origin_key"),
+                       F.lower(F.rtrim("destination")).alias("destination_key"))
+    loose = {r.request_id: r.reject_reason for r in search.check_searches(rows).collect()}
+    strict = {r.request_id: r.reject_reason
+              for r in search.check_searches(rows, strict=True).collect()}
+    assert loose == {1: "missing_origin", 2: "missing_destination", 3: None, 4: None}
+    assert strict == {1: "missing_origin", 2: "missing_destination", 3: "missing_date",
+                      4: "missing_date"}

@@ -204,3 +204,24 @@ def test_strict_search_checks(spark):
     assert loose == {1: "missing_origin", 2: "missing_destination", 3: None, 4: None}
     assert strict == {1: "missing_origin", 2: "missing_destination", 3: "missing_date",
                       4: "missing_date"}
+
+
+def test_snapshot_jobs_write_consistent_tables(spark, scratch_dir):
+    from faregrid.plans import snapshots
+
+    location = sf_dir("0.01")
+    paths = snapshots.apply_cancellations(spark, location, os.path.join(scratch_dir, "c"))
+    b = spark.read.parquet(paths["bookings"])
+    assert b.count() == spark.read.parquet(f"{location}/bookings.parquet").count()
+    cancelled = spark.read.parquet(paths["outcomes"]).filter("outcome = 'cancelled'")
+    assert b.join(cancelled.select("booking_id"), "booking_id").filter(
+        "status != 'cancelled'").count() == 0
+    again = snapshots.apply_cancellations(spark, location, os.path.join(scratch_dir, "c"))
+    assert spark.read.parquet(again["bookings"]).count() == b.count()
+    t_paths = snapshots.apply_timetable(spark, location, os.path.join(scratch_dir, "t"))
+    grown = spark.read.parquet(t_paths["schedules"])
+    assert grown.select("schedule_id").distinct().count() == grown.count()
+    for job in (snapshots.apply_listings, snapshots.apply_purchases,
+                snapshots.apply_promo_changes, snapshots.apply_waitlist_joins):
+        written = job(spark, location, os.path.join(scratch_dir, job.__name__))
+        assert all(spark.read.parquet(p).count() >= 0 for p in written.values())

@@ -225,3 +225,21 @@ def test_snapshot_jobs_write_consistent_tables(spark, scratch_dir):
                 snapshots.apply_promo_changes, snapshots.apply_waitlist_joins):
         written = job(spark, location, os.path.join(scratch_dir, job.__name__))
         assert all(spark.read.parquet(p).count() >= 0 for p in written.values())
+
+
+def test_accepted_swaps_exchange_owners(spark):
+    t = Tables(spark, sf_dir("0.01"))
+    out = resale.resolve_swaps(resale.swap_decisions(t.api_requests), t.ticket_transfers,
+                               t.ticket_listings, t.bookings)
+    _, after, _ = resale.apply_swap_decisions(t.ticket_listings, t.bookings,
+                                              t.ticket_transfers, out)
+    accepted = out.filter("outcome = 'accepted'").collect()
+    owners_before = {r.booking_id: r.user_id for r in t.bookings.collect()}
+    owners_after = {r.booking_id: r.user_id for r in after.collect()}
+    for r in accepted:
+        mine, theirs = r.listing_booking_id, r.offered_booking_id
+        if mine in owners_before and theirs in owners_before:
+            assert owners_after[mine] == r.buyer_id
+            assert owners_after[theirs] == r.actor_id
+            if (owners_before[mine], owners_before[theirs]) == (r.actor_id, r.buyer_id):
+                assert {owners_after[mine], owners_after[theirs]} == {r.actor_id, r.buyer_id}

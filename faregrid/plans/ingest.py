@@ -3,7 +3,9 @@ rows quarantined, clean tables written.
 
 Each clean table is written to its own folder under the output location and
 committed by Spark's file commit protocol; a rerun after a stop skips tables
-already committed and rewrites the rest, so no row is written twice.
+already committed and writes the rest afresh beside any partial folder
+(``write_once``), so no row is written twice and nothing is deleted.
+``ingested_table`` finds the committed copy of a table.
 """
 
 from __future__ import annotations
@@ -17,16 +19,10 @@ from pyspark.sql import functions as F
 
 from faregrid.session import run_folder
 from faregrid.sources.request_log import distinct_requests
+from faregrid.sources.sinks import committed_copy, write_once
 from faregrid.sources.schemas import REFERENCES, TABLE_NAMES
 from faregrid.sources.tables import load_table
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def flag_orphans(raw: dict, name: str):
     """(rows with a ``_reason`` that is null for clean rows, deduplicated rows)."""
     df = raw[name]
@@ -50,16 +46,12 @@ def ingest_table(spark: SparkSession, raw: dict, name: str, out: str) -> tuple:
     flagged, deduped = flag_orphans(raw, name)
     flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        target = os.path.join(out, name)
-        if not _committed(spark, target):
-            flagged.filter(F.col("_reason").isNull()).drop("_reason").write.mode(
-                "overwrite").parquet(target)
-        q_target = os.path.join(out, "quarantine", name)
-        if not _committed(spark, q_target):
-            (flagged.filter(F.col("_reason").isNotNull())
-             .select(F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
-                     F.to_json(F.struct(*deduped.columns)).alias("row"))
-             .write.mode("overwrite").parquet(q_target))
+        write_once(spark, flagged.filter(F.col("_reason").isNull()).drop("_reason"),
+                   os.path.join(out, name))
+        write_once(spark, flagged.filter(F.col("_reason").isNotNull()).select(
+            F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
+            F.to_json(F.struct(*deduped.columns)).alias("row")),
+            os.path.join(out, "quarantine", name))
         kept = flagged.agg(F.count(F.lit(1)).alias("n"),
                            F.count_if(F.col("_reason").isNotNull()).alias("q")).first()
     finally:
@@ -79,3 +71,8 @@ def ingest_tables(spark: SparkSession, location: str, out: str | None = None,
     return spark.createDataFrame(rows, "table_name string, rows_read long, "
                                  "duplicates_dropped long, rows_quarantined long, "
                                  "rows_written long")
+
+
+def ingested_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """Read the committed clean copy of ``name`` written under ``out``."""
+    return spark.read.parquet(committed_copy(spark, os.path.join(out, name)))

@@ -2,9 +2,10 @@
 
 Each job computes its outcomes once (persisted, since every snapshot reads
 them), builds the next version of each table it changes, and writes the
-outcomes and those tables under ``out`` (one folder per table). Writes go to
-new folders; a folder already committed by an earlier, interrupted run is
-kept, so a rerun writes no row twice.
+outcomes and those tables under ``out`` (one folder per table) with
+``write_once``: a folder already committed by an earlier, interrupted run is
+kept, a partial one is left alone and written afresh beside it, so a rerun
+writes no row twice. The returned paths name the committed copies.
 """
 
 from __future__ import annotations
@@ -16,20 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faregrid.operators import (admin, bookings, holds, resale, timetable, waitlist)
 from faregrid.plans.defaults import DEFAULT_AS_OF
-from faregrid.plans.ingest import _committed
 from faregrid.session import run_folder
+from faregrid.sources.sinks import write_once
 from faregrid.sources.tables import Tables
 
 
 def write_snapshots(spark: SparkSession, out: str, tables: dict) -> dict:
     """Write every DataFrame of ``tables`` to ``out/<name>``; return the paths."""
-    paths = {}
-    for name, df in tables.items():
-        path = os.path.join(out, name)
-        if not _committed(spark, path):
-            df.write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
+    return {name: write_once(spark, df, os.path.join(out, name))
+            for name, df in tables.items()}
 
 
 def _run(spark, out, job, outcomes: DataFrame, build) -> dict:

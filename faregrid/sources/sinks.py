@@ -37,3 +37,48 @@ def export_json(df: DataFrame, keys: list, path: str, rows_name: str = "rows",
         F.sort_array(F.collect_list(F.struct(*order, *[c for c in payload if c not in order])))
         .alias(rows_name))
     docs.write.mode("errorifexists").json(path)
+
+
+def _fs_and_path(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_committed(spark, path: str) -> bool:
+    """A folder written completely by Spark (its ``_SUCCESS`` marker exists)."""
+    fs, p = _fs_and_path(spark, path.rstrip("/") + "/_SUCCESS")
+    return fs.exists(p)
+
+
+def committed_copy(spark, target: str) -> str | None:
+    """The folder holding the committed copy of ``target``: the target
+    itself, or a retry folder written beside it; None if there is none."""
+    if is_committed(spark, target):
+        return target
+    fs, pattern = _fs_and_path(spark, target.rstrip("/") + "-retry-*/_SUCCESS")
+    found = fs.globStatus(pattern)
+    if found:
+        base = target.rstrip("/").rsplit("/", 1)[0]
+        return sorted(f"{base}/{s.getPath().getParent().getName()}" for s in found)[0]
+    return None
+
+
+def write_once(spark, df: DataFrame, target: str) -> str:
+    """Write ``df`` to ``target`` unless a committed copy exists; return the
+    folder holding the committed copy.
+
+    Nothing is ever deleted: if an earlier run stopped while writing to
+    ``target``, its files are left alone and a fresh copy goes to a new
+    ``<target>-retry-<id>`` folder beside it, so readers of the committed copy
+    never see a row twice.
+    """
+    import uuid
+
+    done = committed_copy(spark, target)
+    if done is not None:
+        return done
+    fs, p = _fs_and_path(spark, target)
+    path = target if not fs.exists(p) else f"{target.rstrip('/')}-retry-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path

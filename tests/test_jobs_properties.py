@@ -52,7 +52,7 @@ def test_ingest_rerun_writes_nothing_twice(spark, scratch_dir):
     assert first == second
     for name, row in first.items():
         assert row.rows_written == row.rows_read - row.duplicates_dropped - row.rows_quarantined
-        assert spark.read.parquet(os.path.join(out, name)).count() == row.rows_written
+        assert ingest.ingested_table(spark, out, name).count() == row.rows_written
     log = first["api_requests"]
     raw = duckdb.sql(f"SELECT count(*), count(DISTINCT request_id) FROM "
                      f"read_parquet('{location}/api_requests.parquet')").fetchall()[0]
@@ -243,3 +243,18 @@ def test_accepted_swaps_exchange_owners(spark):
             assert owners_after[theirs] == r.actor_id
             if (owners_before[mine], owners_before[theirs]) == (r.actor_id, r.buyer_id):
                 assert {owners_after[mine], owners_after[theirs]} == {r.actor_id, r.buyer_id}
+
+
+def test_write_once_leaves_partial_folders_alone(spark, scratch_dir):
+    from faregrid.sources.sinks import committed_copy, write_once
+
+    target = os.path.join(scratch_dir, "t")
+    os.makedirs(os.path.join(target, "_temporary"))
+    left = os.path.join(target, "_temporary", "partial.txt")
+    with open(left, "w") as f:
+        f.write("left by a stopped run")
+    df = spark.range(5)
+    written = write_once(spark, df, target)
+    assert written != target and os.path.exists(left)
+    assert write_once(spark, df, target) == written == committed_copy(spark, target)
+    assert spark.read.parquet(written).count() == 5

@@ -59,6 +59,11 @@ class LoginLockout:
         out["minutes_remaining"] = LOCK_MINUTES
         return {"failures": failures, "locked_until": ts + timedelta(minutes=LOCK_MINUTES)}, out
 
+    @staticmethod
+    def retire(key, state, watermark):
+        """An email with no failures counted and no lock has nothing to keep."""
+        return state["failures"] == 0 and state["locked_until"] is None
+
 
 class CodeVerification:
     """Per contact: one-time codes issued, checked and used.
@@ -106,6 +111,11 @@ class CodeVerification:
         out["outcome"] = "not_verified"
         return state, out
 
+    @staticmethod
+    def retire(key, state, watermark):
+        """A contact without a stored code has nothing to keep."""
+        return state["code"] is None
+
 
 class HoldLifecycle:
     """Per seat (trip, seat, date): hold requests in time order.
@@ -141,6 +151,11 @@ class HoldLifecycle:
         out["expires_at"] = ts + timedelta(minutes=HOLD_MINUTES)
         return {"holder": user, "expires_at": out["expires_at"]}, out
 
+    @staticmethod
+    def retire(key, state, watermark):
+        """A seat whose hold ended before the watermark can only see new holds."""
+        return state["expires_at"] is None or state["expires_at"] < watermark
+
 
 API_LIMIT = 200
 AUTH_LIMIT = 20
@@ -176,6 +191,6 @@ class RateLimitWindow:
         return {"requests": requests, "auth": auth}, out
 
     @staticmethod
-    def retire(key, watermark):
+    def retire(key, state, watermark):
         """True once the window (key = (client, window_start)) has closed."""
         return key[1] + timedelta(minutes=WINDOW_MINUTES) < watermark

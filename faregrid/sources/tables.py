@@ -109,11 +109,11 @@ def load_tables(spark: SparkSession, location: str) -> Tables:
 
 def load_table_jdbc(spark: SparkSession, url: str, name: str, properties: dict | None = None,
                     partition_column: str | None = None, num_partitions: int = 1,
-                    bounds: tuple | None = None) -> DataFrame:
+                    bounds: tuple | None = None, table: str | None = None) -> DataFrame:
     """Read one table from a live database over JDBC and conform it.
 
-    ``name`` is the table name in the database (the snake_case name unless
-    the database uses another). With ``partition_column`` and ``bounds``
+    ``name`` is the table name in the database and ``table`` the declared
+    table it holds (default: the same name). With ``partition_column`` and ``bounds``
     the read is split into ``num_partitions`` range queries, so a big table
     is not pulled through a single connection. Needs the database's JDBC
     driver on the classpath.
@@ -124,4 +124,4 @@ def load_table_jdbc(spark: SparkSession, url: str, name: str, properties: dict |
                          upperBound=bounds[1], numPartitions=num_partitions)
     else:
         df = reader.jdbc(url, name)
-    return conform(df, name)
+    return conform(df, table or name)

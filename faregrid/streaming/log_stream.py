@@ -68,16 +68,35 @@ def watermarked(log: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
             .filter(F.col("path") != END_MARKER_PATH))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for streaming state: the session's shuffle partitions, but
+    no more than twice the cluster's cores (each one is a state store that
+    every micro-batch commits)."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+
+
 def run_stream(stream: DataFrame, folder: str, schema, once: bool = True,
-               mode: str = "append"):
+               mode: str = "append", partitions: int | None = None):
     """Write ``stream`` to Parquet under ``folder`` (exactly once, with a
-    checkpoint); with ``once`` process what is available and stop."""
+    checkpoint); with ``once`` process what is available and stop.
+
+    The number of state partitions is fixed when a query first starts and
+    kept in its checkpoint; it is taken from ``partitions`` (default
+    ``state_partitions``) for the start only.
+    """
+    spark = stream.sparkSession
     writer = (stream.writeStream.format("parquet")
               .option("path", f"{folder}/out")
               .option("checkpointLocation", f"{folder}/checkpoint")
               .outputMode(mode))
     writer = writer.trigger(availableNow=True) if once else writer
-    query = writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions or state_partitions(spark)))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if once:
         query.awaitTermination()
     return query

@@ -191,14 +191,21 @@ def book_tickets(requests: DataFrame, schedules: DataFrame, bookings: DataFrame,
             .withColumn("_taken", F.lit(True)))
     reqs = (requests.withColumn("_seat", text_key("seat_number")).withColumn("_valid", valid)
             .join(trips, "schedule_id", "left").join(live, seat, "left"))
-    # Holds by other riders that are still valid at request time.
+    # Another rider's hold still valid at request time. Per seat, keep the
+    # latest-ending hold (holder, end) and the latest end among the other
+    # holders: a request by the first holder is blocked by the second end,
+    # anyone else's by the first. Two aggregates, one row per seat, no pairs.
     h = holds.filter(text_is("status", "active")).select(
         "schedule_id", text_key("seat_number").alias("_seat"),
-        F.col("user_id").alias("_holder"), F.col("expires_at").alias("_hold_end"))
-    blocked = (reqs.select("request_id", "user_id", "ts", *seat).join(h, seat)
-               .filter((F.col("_holder") != F.col("user_id")) & (F.col("_hold_end") >= F.col("ts")))
-               .select("request_id").distinct().withColumn("_held", F.lit(True)))
-    reqs = reqs.join(blocked, "request_id", "left")
+        F.col("user_id").alias("_holder"), F.col("expires_at").alias("_end"))
+    top = h.groupBy(*seat).agg(F.max_by("_holder", "_end").alias("_top_holder"),
+                               F.max("_end").alias("_top_end"))
+    runner = (h.join(top, seat).filter(~F.col("_holder").eqNullSafe(F.col("_top_holder")))
+              .groupBy(*seat).agg(F.max("_end").alias("_other_end")))
+    reqs = reqs.join(top, seat, "left").join(runner, seat, "left")
+    blocking = (F.when(F.col("user_id").eqNullSafe(F.col("_top_holder")), F.col("_other_end"))
+                .otherwise(F.col("_top_end")))
+    reqs = reqs.withColumn("_held", F.when(blocking >= F.col("ts"), F.lit(True)))
     reason = (F.when(~F.col("_valid"), F.lit("invalid"))
               .when(F.col("_trip").isNull(), F.lit("not_found"))
               .when(F.col("_held").isNotNull(), F.lit("held")))

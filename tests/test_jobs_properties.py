@@ -258,3 +258,20 @@ def test_write_once_leaves_partial_folders_alone(spark, scratch_dir):
     assert written != target and os.path.exists(left)
     assert write_once(spark, df, target) == written == committed_copy(spark, target)
     assert spark.read.parquet(written).count() == 5
+
+
+def test_booking_holds_rule_matches_direct_check(spark):
+    t = Tables(spark, sf_dir("0.01"))
+    out = booking_ops.book_tickets(booking_ops.booking_requests(t.api_requests), t.schedules,
+                                   t.bookings, t.seat_holds).collect()
+    holds = [(h.schedule_id, h.seat_number.rstrip(" ").lower(), h.user_id, h.expires_at)
+             for h in t.seat_holds.collect() if h.status.rstrip(" ").lower() == "active"]
+    by_seat = {}
+    for sched, seat, user, end in holds:
+        by_seat.setdefault((sched, seat), []).append((user, end))
+    for r in out:
+        if r.outcome in ("invalid", "not_found"):
+            continue
+        key = (r.schedule_id, r.seat_number.rstrip(" ").lower())
+        held = any(u != r.user_id and end >= r.ts for u, end in by_seat.get(key, []))
+        assert (r.outcome == "held") == held, r

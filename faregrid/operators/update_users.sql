@@ -1,5 +1,5 @@
 -- Replays the admin toggles per target user in request order with a
--- recursive walk, the way the endpoint applies them one at a time.
+-- recursive walk, applying them one at a time.
 WITH RECURSIVE r AS (
     SELECT request_id, any_value(ts) AS ts, any_value(user_id) AS actor, any_value(body) AS body,
            try_cast(regexp_extract(any_value(path), '^/api/admin/users/([0-9]+)/toggle$', 1) AS BIGINT) AS target

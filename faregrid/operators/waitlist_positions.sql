@@ -1,4 +1,4 @@
--- Correlated counts, as the queue endpoint computes them.
+-- Queue positions as correlated counts over each queue.
 SELECT w.waitlist_id, w.user_id, w.schedule_id, w.journey_date, w.status,
        (SELECT count(*) FROM waitlist x
         WHERE x.schedule_id = w.schedule_id AND x.journey_date = w.journey_date

@@ -253,3 +253,55 @@ def approx_fare_quantiles(bookings, schedules, accuracy: int = 10_000) -> DataFr
         F.percentile_approx(F.col("total_fare").cast("double"), [0.5, 0.9], accuracy)
         .alias("_q")).select("route_id", "tickets", F.col("_q")[0].alias("median_fare"),
                              F.col("_q")[1].alias("p90_fare"))
+
+
+def segment_occupancy(bookings, schedules, route_stops) -> DataFrame:
+    """Riders on each stop-to-stop leg of every trip day.
+
+    A live booking rides from its boarding stop to its dropping stop (the
+    route's first and last stops when not given); names match ignoring case
+    and trailing spaces, the lowest matching stop order wins, and the drop
+    stop must come after the boarding stop. Each booking covers the legs
+    between them (a handful per route, so the explode is bounded); bookings
+    whose stops are not on the route are left out. One row per (route,
+    journey date, leg) with riders.
+    """
+    stops = route_stops.select("route_id", "stop_order", "stop_name",
+                               text_key("stop_name").alias("_name"))
+    ends = stops.groupBy("route_id").agg(F.min("stop_order").alias("_first"),
+                                        F.max("stop_order").alias("_last"))
+    rides = (bookings.filter(is_live()).select("booking_id", "schedule_id",
+                                               text_key("boarding_stop").alias("_board"),
+                                               text_key("dropping_stop").alias("_drop"))
+             .join(schedules.select("schedule_id", "route_id", "journey_date"), "schedule_id")
+             .join(ends, "route_id"))
+    board = (rides.join(stops.select("route_id", F.col("_name").alias("_board"),
+                                     F.col("stop_order").alias("_b")), ["route_id", "_board"],
+                        "left")
+             .groupBy("booking_id", "route_id", "journey_date", "_drop", "_first", "_last",
+                      "_board")
+             .agg(F.min("_b").alias("_b")))
+    board = board.withColumn("board_order", F.when(F.col("_board").isNull(), F.col("_first"))
+                             .otherwise(F.col("_b"))).filter(F.col("board_order").isNotNull())
+    drop = (board.join(stops.select("route_id", F.col("_name").alias("_drop"),
+                                    F.col("stop_order").alias("_d")), ["route_id", "_drop"],
+                       "left")
+            .filter(F.col("_drop").isNull() | (F.col("_d") > F.col("board_order")))
+            .groupBy("booking_id", "route_id", "journey_date", "board_order", "_drop", "_last")
+            .agg(F.min("_d").alias("_d")))
+    legs = (drop.withColumn("drop_order", F.when(F.col("_drop").isNull(), F.col("_last"))
+                            .otherwise(F.col("_d")))
+            .filter(F.col("drop_order") > F.col("board_order"))
+            .withColumn("leg_from", F.explode(F.sequence("board_order",
+                                                         F.col("drop_order") - 1))))
+    riders = legs.groupBy("route_id", "journey_date", "leg_from").agg(
+        F.count(F.lit(1)).alias("riders"))
+    names = stops.select("route_id", F.col("stop_order").alias("leg_from"),
+                         F.col("stop_name").alias("from_stop"))
+    nxt = stops.select("route_id", (F.col("stop_order") - 1).alias("leg_from"),
+                       F.col("stop_name").alias("to_stop"))
+    return (riders.join(names.dropDuplicates(["route_id", "leg_from"]), ["route_id", "leg_from"],
+                        "left")
+            .join(nxt.dropDuplicates(["route_id", "leg_from"]), ["route_id", "leg_from"], "left")
+            .select("route_id", "journey_date", F.col("leg_from").alias("leg_order"),
+                    "from_stop", "to_stop", "riders"))

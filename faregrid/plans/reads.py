@@ -233,3 +233,8 @@ def seat_count_drift(spark: SparkSession, location: str) -> DataFrame:
 def approx_fare_quantiles(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return analytics.approx_fare_quantiles(t.bookings, t.schedules)
+
+
+def segment_occupancy(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return analytics.segment_occupancy(t.bookings, t.schedules, t.route_stops)

@@ -275,3 +275,46 @@ def test_booking_holds_rule_matches_direct_check(spark):
         key = (r.schedule_id, r.seat_number.rstrip(" ").lower())
         held = any(u != r.user_id and end >= r.ts for u, end in by_seat.get(key, []))
         assert (r.outcome == "held") == held, r
+
+
+def test_segment_occupancy_matches_plain_count(spark):
+    from collections import Counter
+
+    location = sf_dir("0.01")
+    got = {(r.route_id, r.journey_date, r.leg_order): r.riders
+           for r in reads.segment_occupancy(spark, location).collect()}
+    con = duckdb.connect()
+    stops = {}
+    for route, order, name in con.sql(f"SELECT route_id, stop_order, stop_name FROM "
+                                      f"read_parquet('{location}/route_stops.parquet')").fetchall():
+        stops.setdefault(route, []).append((order, name.rstrip(" ").lower()))
+    trips = dict(((s, (r, d)) for s, r, d in con.sql(
+        f"SELECT schedule_id, route_id, journey_date FROM "
+        f"read_parquet('{location}/schedules.parquet')").fetchall()))
+    want = Counter()
+    for sched, status, board, drop in con.sql(
+            f"SELECT schedule_id, status, boarding_stop, dropping_stop FROM "
+            f"read_parquet('{location}/bookings.parquet')").fetchall():
+        if status.rstrip(" ").lower() == "cancelled" or sched not in trips:
+            continue
+        route, day = trips[sched]
+        orders = sorted(stops.get(route, []))
+        if not orders:
+            continue
+        if board is None:
+            b = orders[0][0]
+        else:
+            hits = [o for o, n in orders if n == board.rstrip(" ").lower()]
+            if not hits:
+                continue
+            b = hits[0]
+        if drop is None:
+            d = orders[-1][0]
+        else:
+            hits = [o for o, n in orders if n == drop.rstrip(" ").lower() and o > b]
+            if not hits:
+                continue
+            d = hits[0]
+        for leg in range(b, d):
+            want[(route, day, leg)] += 1
+    assert got == dict(want)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faregrid.session import ship_package
+from faregrid.session import run_folder, ship_package
 
 SLICE_CHARS = 1 << 20
 
@@ -20,6 +20,16 @@ def table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a table to the shared checkpoint folder and read it back.
+
+    Later steps start from the files, also when executors are lost.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def content_key(*columns: Column) -> list[Column]:
     """A 128-bit key of some columns, as two longs, safe for billions of rows."""
     return [F.xxhash64(*columns), F.xxhash64(F.lit("second"), *columns)]

@@ -24,8 +24,8 @@ class WordTable:
     """A minimal perfect hash from the byte strings of a vocabulary to their ids.
 
     Keys fall into buckets; each bucket has a displacement that sends its keys
-    to free slots, found for the fullest buckets first. There are as many
-    slots as keys. A lookup compares the slot's own bytes, so strings outside
+    to free slots, found for the fullest buckets first; a key alone in its bucket takes
+    any slot left, noted as a negative displacement. There are as many slots as keys. A lookup compares the slot's own bytes, so strings outside
     the vocabulary are told apart exactly.
     """
 
@@ -38,7 +38,9 @@ class WordTable:
         for token, rank in tokens.items():
             bucket, start, step = self._place(token)
             groups.setdefault(bucket, []).append((start, step, token, rank))
-        for bucket, keys in sorted(groups.items(), key=lambda g: -len(g[1])):
+        by_size = sorted(groups.items(), key=lambda g: -len(g[1]))
+        crowded = [g for g in by_size if len(g[1]) > 1]
+        for bucket, keys in crowded:
             shift = 0
             while True:
                 at = {(start + shift * step + shift * shift) % self.size
@@ -49,6 +51,10 @@ class WordTable:
             self.shift[bucket] = shift
             for start, step, token, rank in keys:
                 self.slots[(start + shift * step + shift * shift) % self.size] = (token, rank)
+        free = (i for i, slot in enumerate(self.slots) if slot is None)
+        for (bucket, [(_, _, token, rank)]), slot in zip(by_size[len(crowded):], free):
+            self.shift[bucket] = -1 - slot
+            self.slots[slot] = (token, rank)
         self.shift = self.shift.tolist()
 
     def _place(self, token: bytes) -> tuple[int, int, int]:
@@ -58,7 +64,8 @@ class WordTable:
     def get(self, token: bytes) -> int | None:
         bucket, start, step = self._place(token)
         shift = self.shift[bucket]
-        found = self.slots[(start + shift * step + shift * shift) % self.size]
+        found = self.slots[-1 - shift if shift < 0 else
+                           (start + shift * step + shift * shift) % self.size]
         return found[1] if found and found[0] == token else None
 
 

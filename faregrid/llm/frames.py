@@ -55,7 +55,8 @@ def slices(batch: pa.RecordBatch, text: pa.Array,
     slices keep them small. A single longer text makes a slice of its own.
     """
     start, size = 0, 0
-    for i, n in enumerate(pc.binary_length(text).fill_null(0).to_pylist()):
+    length = pc.list_value_length if pa.types.is_list(text.type) else pc.binary_length
+    for i, n in enumerate(length(text).fill_null(0).to_pylist()):
         if i > start and size + n > chars:
             yield batch.slice(start, i - start), text.slice(start, i - start)
             start, size = i, 0
@@ -83,7 +84,10 @@ def add_columns(df: DataFrame, text: str, added: str,
 
     def run(batches):
         for batch in batches:
-            for part, texts in slices(batch, batch.column(at).fill_null("")):
+            column = batch.column(at)
+            if not pa.types.is_list(column.type):
+                column = column.fill_null("")
+            for part, texts in slices(batch, column):
                 out = compute(texts)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i in places]

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.session import run_folder
@@ -60,9 +60,21 @@ def with_end_marker(spark: SparkSession, log: DataFrame, folder: str,
     return log.unionByName(marker)
 
 
+def instant(ts: str) -> Column:
+    """The instant of a stored clock time, read as UTC in any session zone."""
+    return F.make_timestamp(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.minute(ts),
+                            F.extract(F.lit("SECOND"), F.col(ts)), F.lit("UTC"))
+
+
+def clock_time(instant: str) -> Column:
+    """The UTC clock time of an instant in whole seconds, in any session zone."""
+    return (F.lit("1970-01-01").cast("timestamp_ntz")
+            + F.make_dt_interval(secs=F.unix_seconds(instant).cast("decimal(18,6)")))
+
+
 def watermarked(log: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Add ``event_time`` with a watermark and drop repeated deliveries."""
-    timed = log.withColumn("event_time", F.col("ts").cast("timestamp"))
+    timed = log.withColumn("event_time", instant("ts"))
     return (timed.withWatermark("event_time", delay)
             .dropDuplicatesWithinWatermark(["request_id"])
             .filter(F.col("path") != END_MARKER_PATH))

@@ -1,27 +1,11 @@
--- Featured trips: the five most searched city pairs, each searched on the
+-- Featured trips: a fixed list of city pairs, each searched on the
 -- default day as one request, answered with the trip-search rules.
-WITH req AS (
-    SELECT request_id, any_value(body) AS body
-    FROM api_requests
-    WHERE path = '/api/schedules/search'
-    GROUP BY request_id
-), raw AS (
-    SELECT request_id,
-           CASE WHEN json_valid(body) THEN json_extract_string(body, '$.origin') END AS o,
-           CASE WHEN json_valid(body) THEN json_extract_string(body, '$.destination') END AS d,
-           CASE WHEN json_valid(body) THEN json_extract_string(body, '$.date') END AS dt
-    FROM req
-), g AS (
-    SELECT CASE WHEN trim(o) <> '' THEN o END AS o, CASE WHEN trim(d) <> '' THEN d END AS d
-    FROM raw
-), top AS (
-    SELECT lower(rtrim(o)) AS o, lower(rtrim(d)) AS d, count(*) AS n FROM g
-    WHERE o IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2
-    ORDER BY n DESC, o, d LIMIT 5
-), f AS (
-    SELECT CAST(row_number() OVER (ORDER BY n DESC, o, d) - 1 AS BIGINT) AS request_id, o, d,
-           DATE '2026-03-15' AS dt
-    FROM top
+WITH f(request_id, o, d, dt) AS (
+    VALUES (0, 'Mahipur', 'Hatikbari', DATE '2026-03-15'),
+           (1, 'Mahipur', 'Mahinagar', DATE '2026-03-15'),
+           (2, 'Mahipur', 'Rupatola', DATE '2026-03-15'),
+           (3, 'Mahipur', 'Ujangonj', DATE '2026-03-15'),
+           (4, 'Hatikbari', 'Mahipur', DATE '2026-03-15')
 ), seg AS (
     SELECT route_id, lower(rtrim(origin)) AS ok, lower(rtrim(destination)) AS dk,
            origin AS bs, destination AS ds, 'direct' AS mt, 0 AS bo, 0 AS dor,

@@ -133,11 +133,14 @@ def promo_creations(log: DataFrame) -> DataFrame:
         "request_id", "ts", F.col("user_id").alias("actor_id"),
         F.upper(F.trim("code")).alias("code"), F.col("discountType").alias("discount_type"),
         as_money("discountValue").try_cast("decimal(10,2)").alias("discount_value"),
-        as_long("usageLimit").cast("int").alias("usage_limit"))
+        as_long("usageLimit").alias("usage_limit"))
 
 
 def add_promos(creations: DataFrame, users: DataFrame, promo_codes: DataFrame) -> DataFrame:
-    """Outcome of every admin promo creation; the first of equal codes wins."""
+    """Outcome of every admin promo creation; the first of equal codes wins.
+
+    A usage limit beyond what the promo table can store makes a request invalid.
+    """
     admin = users.filter(F.col("role") == "admin").select(
         F.col("user_id").alias("actor_id"), F.lit(True).alias("_admin"))
     existing = promo_codes.select(text_key("code").alias("_key")).distinct().withColumn(
@@ -146,7 +149,8 @@ def add_promos(creations: DataFrame, users: DataFrame, promo_codes: DataFrame) -
             .join(admin, "actor_id", "left").join(existing, "_key", "left"))
     is_admin = F.coalesce(F.col("_admin"), F.lit(False))
     invalid = (F.col("code").isNull() | F.col("discount_type").isNull()
-               | F.col("discount_value").isNull() | (F.col("discount_value") == 0))
+               | F.col("discount_value").isNull() | (F.col("discount_value") == 0)
+               | (F.col("usage_limit").isNotNull() & F.col("usage_limit").try_cast("int").isNull()))
     rows = first_eligible(rows, ["_key"], is_admin & ~invalid & F.col("_exists").isNull())
     outcome = (F.when(~is_admin, F.lit("forbidden"))
                .when(invalid, F.lit("invalid"))
@@ -159,7 +163,7 @@ def add_promos(creations: DataFrame, users: DataFrame, promo_codes: DataFrame) -
         F.when(created, F.col("discount_type")).alias("discount_type"),
         F.when(created, F.col("discount_value")).cast("decimal(10,2)").alias("discount_value"),
         F.when(created & (F.col("usage_limit") != 0), F.col("usage_limit"))
-        .cast("int").alias("usage_limit"),
+        .try_cast("int").alias("usage_limit"),
         "ts")
 
 
@@ -176,7 +180,7 @@ PROMO_USE_PATH = "/api/promo/use"
 
 
 def promo_uses(log: DataFrame) -> DataFrame:
-    reqs = with_body_fields(requests_at(log, PROMO_USE_PATH), "code")
+    reqs = with_body_fields(requests_at(log, PROMO_USE_PATH, method="POST"), "code")
     return reqs.select("request_id", "ts", F.upper(F.trim("code")).alias("code"))
 
 

@@ -197,12 +197,13 @@ def book_tickets(requests: DataFrame, schedules: DataFrame, bookings: DataFrame,
     # anyone else's by the first. Two aggregates, one row per seat, no pairs.
     h = holds.filter(text_is("status", "active")).select(
         "schedule_id", text_key("seat_number").alias("_seat"),
-        F.col("user_id").alias("_holder"), F.col("expires_at").alias("_end"))
-    top = h.groupBy(*seat).agg(F.max_by("_holder", "_end").alias("_top_holder"),
+        "journey_date", F.col("user_id").alias("_holder"), F.col("expires_at").alias("_end"))
+    day = [*seat, "journey_date"]
+    top = h.groupBy(*day).agg(F.max_by("_holder", "_end").alias("_top_holder"),
                                F.max("_end").alias("_top_end"))
-    runner = (h.join(top, seat).filter(~F.col("_holder").eqNullSafe(F.col("_top_holder")))
-              .groupBy(*seat).agg(F.max("_end").alias("_other_end")))
-    reqs = reqs.join(top, seat, "left").join(runner, seat, "left")
+    runner = (h.join(top, day).filter(~F.col("_holder").eqNullSafe(F.col("_top_holder")))
+              .groupBy(*day).agg(F.max("_end").alias("_other_end")))
+    reqs = reqs.join(top, day, "left").join(runner, day, "left")
     blocking = (F.when(F.col("user_id").eqNullSafe(F.col("_top_holder")), F.col("_other_end"))
                 .otherwise(F.col("_top_end")))
     reqs = reqs.withColumn("_held", F.when(blocking >= F.col("ts"), F.lit(True)))
@@ -250,11 +251,19 @@ def new_bookings(outcomes: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def release_booked_holds(holds: DataFrame, booked: DataFrame) -> DataFrame:
     """Holds of the booking rider on the booked seat become released."""
-    b = booked.select("schedule_id", text_key("seat_number").alias("_seat"), "user_id",
+    b = booked.select("schedule_id", text_key("seat_number").alias("_seat"), "journey_date", "user_id",
                       F.lit(True).alias("_rel")).distinct()
     return (holds.withColumn("_seat", text_key("seat_number"))
-            .join(b, ["schedule_id", "_seat", "user_id"], "left")
+            .join(b, ["schedule_id", "_seat", "journey_date", "user_id"], "left")
             .withColumn("status", F.when(F.col("_rel"), F.lit("released"))
                         .otherwise(F.col("status")))
-            .drop("_seat", "_rel"))
+            .select(*holds.columns))
+
+
+def take_seats(schedules: DataFrame, booked: DataFrame) -> DataFrame:
+    """Trips with one seat less for each new booking."""
+    taken = booked.groupBy("schedule_id").agg(F.count(F.lit(1)).alias("_taken"))
+    return (schedules.join(taken, "schedule_id", "left")
+            .withColumn("available_seats", (F.col("available_seats") - F.coalesce("_taken", F.lit(0)))
+                        .cast("int")).select(*schedules.columns))
 

@@ -115,7 +115,7 @@ PROMO_CHECK_PATH = "/api/promo/validate"
 
 def promo_checks(log: DataFrame) -> DataFrame:
     """Logged promo-code checks: request_id, ts, code (upper-cased, trimmed), fare."""
-    checks = with_body_fields(requests_at(log, PROMO_CHECK_PATH), "code", "fare")
+    checks = with_body_fields(requests_at(log, PROMO_CHECK_PATH, method="POST"), "code", "fare")
     return checks.select("request_id", "ts", F.upper(F.trim("code")).alias("code"),
                          as_money("fare").alias("fare"))
 

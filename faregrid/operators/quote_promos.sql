@@ -1,6 +1,6 @@
 WITH req AS (
     SELECT request_id, any_value(ts) AS ts, any_value(body) AS body
-    FROM api_requests WHERE path = '/api/promo/validate' GROUP BY request_id
+    FROM api_requests WHERE method = 'POST' AND path = '/api/promo/validate' GROUP BY request_id
 ), f AS (
     SELECT request_id, ts,
            CASE WHEN json_valid(body) THEN json_extract_string(body, '$.code') END AS c,

@@ -1,6 +1,6 @@
 WITH r AS (
     SELECT request_id, any_value(body) AS body FROM api_requests
-    WHERE path = '/api/promo/use' GROUP BY request_id
+    WHERE method = 'POST' AND path = '/api/promo/use' GROUP BY request_id
 ), c AS (
     SELECT CASE WHEN json_valid(body) THEN json_extract_string(body, '$.code') END AS code FROM r
 ), k AS (

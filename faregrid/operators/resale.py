@@ -17,7 +17,7 @@ from faregrid.functions.text import text_in, text_is
 from faregrid.operators.reports import offered_booking_id
 from faregrid.operators.waitlist import promote_waiting
 from faregrid.plans.sequencing import first_eligible, request_position
-from faregrid.sources.request_log import as_long, as_money, path_id, requests_at, with_body_fields
+from faregrid.sources.request_log import as_long, path_id, requests_at, with_body_fields
 
 SELL_PATH = "/api/transfer/list"
 SWAP_LIST_PATH = "/api/transfer/list-swap"
@@ -36,8 +36,10 @@ def listing_requests(log: DataFrame) -> DataFrame:
         "request_id", "ts", "user_id", as_long("bookingID").alias("booking_id"),
         F.when(F.col("path") == SELL_PATH, F.lit("sell")).otherwise(F.lit("swap"))
         .alias("listing_type"),
-        as_money("askingPrice").alias("_price"), F.col("wantDescription").alias("want_description"),
-        "note")
+        F.trim("askingPrice").try_cast("decimal(38,2)").alias("_price"),
+        F.col("wantDescription").alias("want_description"),
+        "note", F.when(F.col("path") == SELL_PATH, F.col("expiresAt").try_cast("timestamp_ntz"))
+        .alias("expires_at"))
 
 
 def list_tickets(requests: DataFrame, bookings: DataFrame, listings: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def list_tickets(requests: DataFrame, bookings: DataFrame, listings: DataFrame)
     pending = (listings.filter(~text_in("status", "cancelled", "transferred"))
                .select("booking_id").distinct().withColumn("_listed", F.lit(True)))
     sell = F.col("listing_type") == "sell"
-    price = F.when(sell, F.col("_price")).otherwise(F.lit(0).cast("decimal(12,2)"))
+    price = F.when(sell, F.col("_price")).otherwise(F.lit(0).cast("decimal(38,2)"))
     rows = (requests.withColumn("asking_price", price.try_cast("decimal(10,2)"))
             .join(b, "booking_id", "left").join(pending, "booking_id", "left"))
     invalid = (F.col("booking_id").isNull() | F.col("user_id").isNull()
@@ -58,7 +60,8 @@ def list_tickets(requests: DataFrame, bookings: DataFrame, listings: DataFrame)
               .when(~found, F.lit("not_found"))
               .when(~text_is("_status", "confirmed"), F.lit("not_confirmed")))
     later = (F.when(F.col("_jd") < F.to_date("ts"), F.lit("departed"))
-             .when(F.col("asking_price") > F.col("_fare"), F.lit("price_too_high"))
+             .when((sell & (F.col("_price") > F.col("_fare"))) | F.col("asking_price").isNull(),
+                   F.lit("price_too_high"))
              .when(F.col("_listed").isNotNull(), F.lit("already_listed")))
     rows = rows.withColumn("_static", static).withColumn("_later", later)
     rows = first_eligible(rows, ["booking_id"],
@@ -74,7 +77,8 @@ def list_tickets(requests: DataFrame, bookings: DataFrame, listings: DataFrame)
         F.when(ok, F.col("asking_price")).alias("asking_price"),
         F.when(ok, ledger_fee("asking_price")).alias("platform_fee"),
         F.when(ok, ledger_payout("asking_price")).alias("seller_receives"),
-        "ts", "user_id", "schedule_id", "journey_date", "want_description", "note")
+        "ts", "user_id", "schedule_id", "journey_date", "want_description", "note",
+        "expires_at")
 
 
 def listing_alerts(outcomes: DataFrame, waitlist: DataFrame) -> DataFrame:
@@ -283,7 +287,7 @@ def new_listing_rows(outcomes: DataFrame, listings: DataFrame) -> DataFrame:
     made = outcomes.filter(F.col("outcome") == "listed").select(
         "request_id", "ts", "booking_id", F.col("user_id").alias("seller_id"), "asking_price",
         "listing_type", "want_description", "note", F.lit("open").alias("status"),
-        F.col("ts").alias("listed_at"), F.lit(None).cast("timestamp_ntz").alias("expires_at"))
+        F.col("ts").alias("listed_at"), "expires_at")
     return append_with_keys(listings, made, "listing_id", ["ts", "request_id"]).select(
         *listings.columns)
 

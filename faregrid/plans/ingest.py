@@ -21,7 +21,7 @@ from faregrid.session import run_folder
 from faregrid.sources.request_log import distinct_requests
 from faregrid.sources.sinks import committed_copy, write_once
 from faregrid.sources.schemas import REFERENCES, TABLE_NAMES
-from faregrid.sources.tables import load_table
+from faregrid.sources.tables import load_table, table_path
 
 def flag_orphans(raw: dict, name: str):
     """(rows with a ``_reason`` that is null for clean rows, deduplicated rows)."""
@@ -47,7 +47,7 @@ def ingest_table(spark: SparkSession, raw: dict, name: str, out: str) -> tuple:
     flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_once(spark, flagged.filter(F.col("_reason").isNull()).drop("_reason"),
-                   os.path.join(out, name))
+                   table_path(out, name))
         write_once(spark, flagged.filter(F.col("_reason").isNotNull()).select(
             F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
             F.to_json(F.struct(*deduped.columns)).alias("row")),
@@ -75,4 +75,4 @@ def ingest_tables(spark: SparkSession, location: str, out: str | None = None,
 
 def ingested_table(spark: SparkSession, out: str, name: str) -> DataFrame:
     """Read the committed clean copy of ``name`` written under ``out``."""
-    return spark.read.parquet(committed_copy(spark, os.path.join(out, name)))
+    return spark.read.parquet(committed_copy(spark, table_path(out, name)))

@@ -6,12 +6,13 @@ outcomes and those tables under ``out`` (one folder per table) with
 ``write_once``: a folder already committed by an earlier, interrupted run is
 kept, a partial one is left alone and written afresh beside it, so a rerun
 writes no row twice. The returned paths name the committed copies.
+
+The next job reads them with ``location=[out, location]``: changed tables come
+from ``out``, the others from where they were.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +20,12 @@ from faregrid.operators import (admin, bookings, holds, resale, timetable, waitl
 from faregrid.plans.defaults import DEFAULT_AS_OF
 from faregrid.session import run_folder
 from faregrid.sources.sinks import write_once
-from faregrid.sources.tables import Tables
+from faregrid.sources.tables import Tables, table_path
 
 
 def write_snapshots(spark: SparkSession, out: str, tables: dict) -> dict:
-    """Write every DataFrame of ``tables`` to ``out/<name>``; return the paths."""
-    return {name: write_once(spark, df, os.path.join(out, name))
+    """Write every DataFrame of ``tables`` under ``out``; return the paths."""
+    return {name: write_once(spark, df, table_path(out, name))
             for name, df in tables.items()}
 
 
@@ -48,6 +49,21 @@ def apply_cancellations(spark: SparkSession, location: str, out: str | None = No
     return _run(spark, out, "cancel_bookings", outcomes, build)
 
 
+def apply_bookings(spark: SparkSession, location: str, out: str | None = None) -> dict:
+    """New bookings, the trips with fewer seats, and the riders' holds released."""
+    t = Tables(spark, location)
+    outcomes = bookings.book_tickets(bookings.booking_requests(t.api_requests), t.schedules,
+                                     t.bookings, t.seat_holds)
+
+    def build(o):
+        booked = o.filter("outcome = 'booked'")
+        return {"bookings": t.bookings.unionByName(
+                    bookings.new_bookings(o, t.bookings).select(*t.bookings.columns)),
+                "schedules": bookings.take_seats(t.schedules, booked),
+                "seat_holds": bookings.release_booked_holds(t.seat_holds, booked)}
+    return _run(spark, out, "book_tickets", outcomes, build)
+
+
 def apply_boarding_marks(spark: SparkSession, location: str, out: str | None = None) -> dict:
     t = Tables(spark, location)
     marked = bookings.mark_boarded(bookings.boarding_marks(t.api_requests), t.bookings, t.users)
@@ -118,6 +134,40 @@ def apply_purchases(spark: SparkSession, location: str, out: str | None = None)
     return _run(spark, out, "buy_listings", outcomes, build)
 
 
+def apply_swap_offers(spark: SparkSession, location: str, out: str | None = None) -> dict:
+    t = Tables(spark, location)
+    outcomes = resale.offer_swaps(resale.swap_offer_requests(t.api_requests), t.bookings,
+                                  t.ticket_listings)
+
+    def build(o):
+        books, transfers = resale.apply_offers(t.bookings, t.ticket_transfers, o)
+        return {"bookings": books, "ticket_transfers": transfers}
+    return _run(spark, out, "offer_swaps", outcomes, build)
+
+
+def apply_swap_decisions(spark: SparkSession, location: str, out: str | None = None) -> dict:
+    t = Tables(spark, location)
+    outcomes = resale.resolve_swaps(resale.swap_decisions(t.api_requests), t.ticket_transfers,
+                                    t.ticket_listings, t.bookings)
+
+    def build(o):
+        listings, books, transfers = resale.apply_swap_decisions(
+            t.ticket_listings, t.bookings, t.ticket_transfers, o)
+        return {"ticket_listings": listings, "bookings": books, "ticket_transfers": transfers}
+    return _run(spark, out, "resolve_swaps", outcomes, build)
+
+
+def apply_listing_cancellations(spark: SparkSession, location: str, out: str | None = None) -> dict:
+    t = Tables(spark, location)
+    outcomes = resale.cancel_listings(resale.listing_cancellations(t.api_requests),
+                                      t.ticket_listings, t.bookings)
+
+    def build(o):
+        listings, books = resale.apply_listing_cancellations(t.ticket_listings, t.bookings, o)
+        return {"ticket_listings": listings, "bookings": books}
+    return _run(spark, out, "cancel_listings", outcomes, build)
+
+
 def apply_timetable(spark: SparkSession, location: str, out: str | None = None,
                     as_of=DEFAULT_AS_OF) -> dict:
     t = Tables(spark, location)

@@ -28,14 +28,21 @@ def append_with_keys(base: DataFrame, new: DataFrame, key: str, order: list) ->
 
 
 def export_json(df: DataFrame, keys: list, path: str, rows_name: str = "rows",
-                order: list | None = None) -> None:
-    """Write one JSON document per key with its row count and sorted rows."""
+                order: list | None = None, every: DataFrame | None = None) -> None:
+    """Write one JSON document per key with its row count and sorted rows.
+
+    ``every`` lists all keys that get a document, also those without rows.
+    """
     payload = [c for c in df.columns if c not in keys]
     order = order or payload
     docs = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("count"),
         F.sort_array(F.collect_list(F.struct(*order, *[c for c in payload if c not in order])))
         .alias(rows_name))
+    if every is not None:
+        docs = every.join(docs, keys, "left").withColumns({
+            "count": F.coalesce("count", F.lit(0)),
+            rows_name: F.coalesce(rows_name, F.array().cast(docs.schema[rows_name].dataType))})
     docs.write.mode("errorifexists").json(path)
 
 
@@ -46,9 +53,12 @@ def _fs_and_path(spark, path: str):
 
 
 def is_committed(spark, path: str) -> bool:
-    """A folder written completely by Spark (its ``_SUCCESS`` marker exists)."""
-    fs, p = _fs_and_path(spark, path.rstrip("/") + "/_SUCCESS")
-    return fs.exists(p)
+    """A single file, or a folder that Spark wrote completely (it has a ``_SUCCESS`` marker)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return False
+    marker = _fs_and_path(spark, path.rstrip("/") + "/_SUCCESS")[1]
+    return not fs.getFileStatus(p).isDirectory() or fs.exists(marker)
 
 
 def committed_copy(spark, target: str) -> str | None:

@@ -8,12 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.sources.schemas import OLD_NAMES, SCHEMAS
+from faregrid.sources.sinks import committed_copy
 
 
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def find_table(spark: SparkSession, location: str | list[str], name: str) -> str:
+    """Where the newest copy of a table is.
+
+    ``location`` is one folder or several, newest first: what jobs wrote comes
+    before the tables they read, and a table that no job changed is taken from
+    the older folder. Copies that a stopped run left unfinished don't count.
+    """
+    folders = [location] if isinstance(location, str) else location
+    for folder in folders:
+        written = committed_copy(spark, table_path(folder, name))
+        if written:
+            return written
+    return table_path(folders[-1], name)
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of ``table`` from ``df`` with declared types.
 
@@ -41,13 +57,16 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 def load_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one stored table and conform it to its declared schema."""
-    return conform(spark.read.parquet(table_path(location, name)), name)
+    return conform(spark.read.parquet(find_table(spark, location, name)), name)
 
 
 class Tables:
-    """Lazily loaded bundle of the ticketing tables stored under ``location``."""
+    """Lazily loaded bundle of the ticketing tables stored under ``location``.
+
+    Several folders, newest first, let one job follow another (``find_table``).
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str | list[str]):
         self.spark = spark
         self.location = location
 

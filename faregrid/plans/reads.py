@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faregrid.operators import analytics, catalog, pricing, reports, tickets
+from faregrid.operators import analytics, catalog, payments, pricing, reports, tickets
 from faregrid.plans.defaults import DEFAULT_AS_OF
 from faregrid.sources.tables import Tables
 
@@ -108,6 +108,15 @@ def daily_revenue(spark: SparkSession, location: str) -> DataFrame:
     return reports.daily_revenue(Tables(spark, location).bookings)
 
 
+def payment_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return payments.payment_revenue(Tables(spark, location).payments)
+
+
+def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return payments.payment_reconciliation(t.payments, t.bookings)
+
+
 def notification_inbox(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return reports.notification_inbox(reports.booking_notifications(t.bookings))

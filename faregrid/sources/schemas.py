@@ -75,6 +75,9 @@ SCHEMAS = {
         ("request_id", LongType()), ("ts", TS), ("client", StringType()),
         ("user_id", LongType()), ("method", StringType()), ("path", StringType()),
         ("status", IntegerType()), ("body", StringType())),
+    "payments": _schema(
+        ("booking_id", LongType()), ("amount", MONEY), ("method", StringType()),
+        ("status", StringType()), ("paid_at", TS)),
 }
 
 # Alternative column names accepted per table: stored name -> declared name.
@@ -103,4 +106,5 @@ REFERENCES = [
     ("api_requests", "user_id", "users", "user_id"),
 ]
 
-TABLE_NAMES = list(SCHEMAS)
+# The tables that ingest takes over; payments stay with the finance desk.
+TABLE_NAMES = [name for name in SCHEMAS if name != "payments"]

@@ -117,6 +117,10 @@ class Tables:
     def ticket_transfers(self) -> DataFrame:
         return self.load("ticket_transfers")
 
+    @cached_property
+    def payments(self) -> DataFrame:
+        return self.load("payments")
+
     @cached_property
     def api_requests(self) -> DataFrame:
         return self.load("api_requests")

@@ -6,9 +6,12 @@ checks passed); they authenticate nobody.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.functions.text import text_is, text_key
 from faregrid.sources.request_log import requests_at, with_body_fields
 
 LOGIN_PATH = "/api/auth/login"
@@ -101,63 +104,77 @@ def single_use_codes(events: DataFrame, ttl_minutes: int = CODE_TTL_MINUTES) ->
 
 
 REGISTER_PATH = "/api/auth/register"
+STAFF_PATH = "/api/admin/users"
 
 
-def registrations(log: DataFrame) -> DataFrame:
-    reqs = with_body_fields(requests_at(log, REGISTER_PATH, method="POST"),
-                            "firstName", "lastName", "email", "phone")
-    return reqs.select("request_id", "ts", F.col("firstName").alias("first_name"),
-                       F.col("lastName").alias("last_name"), "email", "phone")
+def registrations(*logs: tuple[str, DataFrame]) -> DataFrame:
+    """New accounts that riders (role null) or admins ask for, from named request logs."""
+    parts = []
+    for name, log in logs:
+        wanted = log.filter(F.col("path").isin(REGISTER_PATH, STAFF_PATH))
+        reqs = with_body_fields(requests_at(wanted, method="POST"),
+                                "firstName", "lastName", "email", "phone", "role")
+        parts.append(reqs.select(
+            F.lit(name).alias("log"), "request_id", "ts", F.col("user_id").alias("actor_id"),
+            (F.col("path") == STAFF_PATH).alias("staff"), F.col("firstName").alias("first_name"),
+            F.col("lastName").alias("last_name"), "email", "phone",
+            F.when(F.col("path") == STAFF_PATH, F.col("role")).otherwise("passenger").alias("role")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def onboard_users(regs: DataFrame, users: DataFrame, code_outcomes: DataFrame | None = None,
-                  require_names: bool = False, require_code: bool = False) -> DataFrame:
-    """Outcome of every passenger registration, with new user ids.
-
-    Rules in order: an email or a phone ('invalid'); both names when
-    ``require_names`` ('invalid'); with ``require_code``, a verified code
-    consumed by this registration ('not_verified', from the code replay);
-    an email not used by another account or an earlier registration of
-    this run, ignoring case and surrounding spaces ('email_taken'). New
-    accounts are passengers, active, created at the request time;
-    credentials are not stored.
+                  require_code: bool = False) -> DataFrame:
+    """Outcome of every request for a new account, with new user ids.
+
+    The first rule that fails decides: only admins create staff ('forbidden');
+    both names ('no_name'); an email, or for riders a phone ('no_contact'); staff are
+    'staff' or 'admin' ('bad_role'); with ``require_code`` a rider's registration
+    consumed a verified code ('not_verified'); the email is new, also among earlier
+    requests ('email_taken'). Credentials are not stored.
     """
     from faregrid.plans.sequencing import first_eligible, request_position
     from faregrid.sources.sinks import append_with_keys
 
-    key = F.lower(F.trim("email"))
-    taken = (users.filter(F.col("email").isNotNull())
-             .select(F.lower(F.trim("email")).alias("_key")).distinct()
-             .withColumn("_taken", F.lit(True)))
-    rows = regs.withColumn("_key", key).join(taken, "_key", "left")
-    reason = F.when(F.col("email").isNull() & F.col("phone").isNull(), F.lit("invalid"))
-    if require_names:
-        reason = reason.when(F.col("first_name").isNull() | F.col("last_name").isNull(),
-                             F.lit("invalid"))
-    if require_code and code_outcomes is not None:
+    admins = users.filter(text_is("role", "admin")).select(
+        F.col("user_id").alias("actor_id"), F.lit(True).alias("_admin")).distinct()
+    taken = (users.filter(F.col("email").isNotNull()).select(text_key("email").alias("_key"))
+             .distinct().withColumn("_taken", F.lit(True)))
+    rows = (regs.withColumn("_key", text_key("email"))
+            .join(admins, "actor_id", "left").join(taken, "_key", "left"))
+    staff = F.col("staff")
+    reason = (F.when(staff & F.col("_admin").isNull(), F.lit("forbidden"))
+              .when(F.col("first_name").isNull() | F.col("last_name").isNull(), F.lit("no_name"))
+              .when(F.col("email").isNull() & (staff | F.col("phone").isNull()), F.lit("no_contact"))
+              .when(staff & ~F.coalesce(F.col("role").isin("staff", "admin"), F.lit(False)),
+                    F.lit("bad_role")))
+    if require_code:
         verified = code_outcomes.filter(F.col("outcome") == "consumed").select(
             "request_id", F.lit(True).alias("_verified"))
         rows = rows.join(verified, "request_id", "left")
-        reason = reason.when(F.col("_verified").isNull(), F.lit("not_verified"))
+        reason = reason.when(~staff & F.col("_verified").isNull(), F.lit("not_verified"))
     reason = reason.when(F.col("_taken").isNotNull(), F.lit("email_taken"))
-    rows = rows.withColumn("_reason", reason)
+    # Requests of one moment are taken in order of log and id.
+    rows = rows.withColumns({"_reason": reason, "_id": F.col("request_id"),
+                             "request_id": F.struct("log", "request_id")})
     rows = first_eligible(rows, ["_key"], F.col("_reason").isNull())
     fresh = F.col("_key").isNull() | (request_position() == F.col("_first"))
     outcome = (F.when(F.col("_reason").isNotNull(), F.col("_reason"))
-               .when(fresh, F.lit("registered")).otherwise(F.lit("email_taken")))
-    decided = rows.withColumn("outcome", outcome)
-    created = append_with_keys(users, decided.filter(F.col("outcome") == "registered"),
-                               "user_id", ["ts", "request_id"])
-    return decided.join(created.select("request_id", "user_id"), "request_id", "left").select(
-        "request_id", "email", "phone", "outcome", "user_id", "ts", "first_name", "last_name")
+               .when(fresh, F.lit("created")).otherwise(F.lit("email_taken")))
+    decided = rows.withColumns({"outcome": outcome, "request_id": F.col("_id")})
+    created = append_with_keys(users, decided.filter("outcome = 'created'").select(
+        "log", "request_id", "ts"), "user_id", ["ts", "log", "request_id"])
+    return decided.join(created.drop("ts"), ["log", "request_id"], "left").select(
+        "log", "request_id", "outcome", "user_id",
+        F.when(F.col("outcome") == "created", F.col("role")).alias("role"),
+        "email", "phone", "ts", "first_name", "last_name")
 
 
 def new_user_rows(outcomes: DataFrame) -> DataFrame:
-    """Users rows for accepted registrations (credentials are not stored)."""
-    return outcomes.filter(F.col("outcome") == "registered").select(
+    """Users rows for created accounts (credentials are not stored)."""
+    return outcomes.filter(F.col("outcome") == "created").select(
         "user_id", "first_name", "last_name", "email", "phone",
         *[F.lit(None).cast(t).alias(c) for c, t in [("nid", "string"), ("gender", "string"),
                                                    ("dob", "date"), ("district", "string"),
                                                    ("address", "string")]],
-        F.lit("passenger").alias("role"), F.lit(True).alias("is_active"),
+        "role", F.lit(True).alias("is_active"),
         F.col("ts").alias("created_at"))

@@ -146,12 +146,13 @@ def single_use_codes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def onboard_users(spark: SparkSession, location: str) -> DataFrame:
-    """Outcome of every logged passenger registration."""
+    """Outcome of every logged registration and staff account."""
     from faregrid.operators import accounts
 
     t = Tables(spark, location)
-    out = accounts.onboard_users(accounts.registrations(t.api_requests), t.users)
-    return out.select("request_id", "email", "outcome", "user_id")
+    out = accounts.onboard_users(accounts.registrations(
+        ("api_requests", t.api_requests), ("action_requests", t.action_requests)), t.users)
+    return out.select("log", "request_id", "outcome", "user_id", "role")
 
 
 def build_notifications(spark: SparkSession, location: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from faregrid.operators import (admin, bookings, holds, resale, timetable, waitlist)
+from faregrid.operators import (accounts, admin, bookings, holds, resale, timetable, waitlist)
 from faregrid.plans.defaults import DEFAULT_AS_OF
 from faregrid.session import run_folder
 from faregrid.sources.sinks import write_once
@@ -176,6 +176,14 @@ def apply_timetable(spark: SparkSession, location: str, out: str | None = None,
                 lambda n: {"schedules": timetable.append_timetable(t.schedules, n)})
 
 
+def apply_registrations(spark: SparkSession, location: str, out: str | None = None) -> dict:
+    t = Tables(spark, location)
+    regs = accounts.registrations(("api_requests", t.api_requests),
+                                  ("action_requests", t.action_requests))
+    return _run(spark, out, "onboard_users", accounts.onboard_users(regs, t.users), lambda o: {
+        "users": t.users.unionByName(accounts.new_user_rows(o).select(*t.users.columns))})
+
+
 def apply_user_updates(spark: SparkSession, location: str, out: str | None = None) -> dict:
     t = Tables(spark, location)
     updates = admin.update_users(admin.user_toggles(t.api_requests), t.users)

@@ -80,6 +80,9 @@ SCHEMAS = {
         ("status", StringType()), ("paid_at", TS)),
 }
 
+# A second log, of actions that the first one lacks; it keeps no status.
+SCHEMAS["action_requests"] = SCHEMAS["api_requests"]
+
 # Alternative column names accepted per table: stored name -> declared name.
 # Routes once stored fare and duration, vehicles reg_number and vehicle_class.
 OLD_NAMES = {
@@ -106,5 +109,5 @@ REFERENCES = [
     ("api_requests", "user_id", "users", "user_id"),
 ]
 
-# The tables that ingest takes over; payments stay with the finance desk.
-TABLE_NAMES = [name for name in SCHEMAS if name != "payments"]
+# The tables that ingest takes over.
+TABLE_NAMES = [name for name in SCHEMAS if name not in ("payments", "action_requests")]

@@ -117,6 +117,10 @@ class Tables:
     def ticket_transfers(self) -> DataFrame:
         return self.load("ticket_transfers")
 
+    @cached_property
+    def action_requests(self) -> DataFrame:
+        return self.load("action_requests")
+
     @cached_property
     def payments(self) -> DataFrame:
         return self.load("payments")

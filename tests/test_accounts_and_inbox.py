@@ -62,13 +62,40 @@ def test_single_use_codes_match_plain_replay(spark):
     assert got == expected_codes(location)
 
 
-def test_registrations_take_each_email_once(spark):
-    out = changes.onboard_users(spark, sf_dir("0.01"))
-    made = out.filter(F.col("outcome") == "registered")
-    keys = made.select(F.lower(F.trim("email")).alias("k")).filter("k is not null")
-    assert keys.count() == keys.distinct().count()
-    assert made.filter("user_id is null").count() == 0
-    assert made.select("user_id").distinct().count() == made.count()
+def test_new_accounts_on_made_up_requests(spark):
+    from faregrid.operators import accounts
+    from faregrid.sources.schemas import SCHEMAS
+
+    # Made-up people; user 1 is an admin, user 2 is not.
+    name = {"firstName": "Ada", "lastName": "Test"}
+    asked = [(None, accounts.REGISTER_PATH, name | {"email": "A@x.test "}),
+             (None, accounts.REGISTER_PATH, name | {"email": "a@x.test"}),
+             (None, accounts.REGISTER_PATH, {"email": "b@x.test"}),
+             (None, accounts.REGISTER_PATH, name), (None, accounts.REGISTER_PATH, name | {"phone": "1"}),
+             (2, accounts.STAFF_PATH, name), (1, accounts.STAFF_PATH, name | {"phone": "1"}),
+             (1, accounts.STAFF_PATH, name | {"email": "c@x.test", "role": "Staff"}),
+             (1, accounts.STAFF_PATH, name | {"email": "d@x.test", "role": "staff"})]
+    log = spark.createDataFrame(
+        [(i, dt.datetime(2026, 1, 1), "c", user, "POST", path, None, json.dumps(body))
+         for i, (user, path, body) in enumerate(asked)], SCHEMAS["action_requests"])
+    users = spark.createDataFrame([(1, "Admin "), (2, "staff")], "user_id long, role string").withColumn(
+        "email", F.lit(None).cast("string"))
+    out = accounts.onboard_users(accounts.registrations(("action_requests", log)), users)
+    got = [(r.outcome, r.user_id, r.role) for r in out.orderBy("request_id").collect()]
+    no = lambda reason: (reason, None, None)
+    assert got == [("created", 3, "passenger"), no("email_taken"), no("no_name"), no("no_contact"),
+                   ("created", 4, "passenger"), no("forbidden"), no("no_contact"), no("bad_role"),
+                   ("created", 5, "staff")]
+
+
+def test_new_accounts_are_written_to_users(spark, scratch_dir):
+    from faregrid.plans import snapshots
+
+    location = sf_dir("0.001")
+    paths = snapshots.apply_registrations(spark, location, scratch_dir + "/users")
+    made = spark.read.parquet(paths["outcomes"]).filter("outcome = 'created'")
+    users = spark.read.parquet(paths["users"])
+    assert made.count() > 0 and made.join(users, ["user_id", "role"]).count() == made.count()
 
 
 def test_notifications_follow_outcomes(spark):

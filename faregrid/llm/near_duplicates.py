@@ -18,6 +18,8 @@ from faregrid.llm.text_arrays import mix, runs, words
 SHINGLE_WORDS = 5
 REGISTERS = 512
 BANDS, BAND_ROWS = 32, 8
+#: Larger band buckets are cut into parts of about so many nodes; each two parts meet in a tile.
+PART_NODES = 256
 TAG = np.uint64(0xFFFF)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -75,17 +77,46 @@ def _band_columns(sketch: pa.Array) -> list:
     return [list(value.view(np.int64))]
 
 
-def _similarity(pairs: DataFrame) -> DataFrame:
-    """Add the share of equal registers of the sketches ``x`` and ``y``."""
-    def run(batches):
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16)
-                    .reshape(-1, REGISTERS) for c in ("x", "y"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array((a == b).mean(axis=1))],
-                names=["a", "b", "similarity"])
+def _links_of_tile(similarity: float):
+    """Compare the nodes of one tile of a band bucket.
 
-    return pairs.select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint, similarity double")
+    A pair counts only in the first band that it shares, so once in all tiles.
+    Every node with a similar one gets the lowest node that it reaches inside the
+    tile and its number of similar nodes; the rows never outgrow the tile.
+    """
+    def run(tile: pa.Table) -> pa.Table:
+        node, part = tile["node"].to_numpy(), tile["part"].to_numpy()
+        tags = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        order = np.lexsort((node, part))
+        node, part, tags = node[order], part[order], tags[order]
+        across = tile["low"][0].as_py() != tile["high"][0].as_py()
+        split = np.searchsorted(part, tile["high"][0].as_py())
+        pairs = [np.zeros((0, 2), np.int64)]
+        for i in range(split if across else len(node)):
+            first = split if across else i + 1
+            equal = tags[first:] == tags[i]
+            near = np.flatnonzero(equal.mean(axis=1) >= similarity)
+            shared = equal[near, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+            near = near[shared.argmax(axis=1) == tile["number"][0].as_py()] + first
+            pairs.append(np.column_stack([np.full(len(near), i), near]))
+        pairs = np.concatenate(pairs)
+        root = list(range(len(node)))
+
+        def top(i: int) -> int:
+            while root[i] != i:
+                root[i] = i = root[root[i]]
+            return i
+
+        for i, j in pairs.tolist():
+            i, j = top(i), top(j)
+            low, high = (i, j) if node[i] < node[j] else (j, i)
+            root[high] = low
+        count = np.bincount(pairs.ravel(), minlength=len(node))
+        some = np.flatnonzero(count)
+        return pa.table({"a": node[some], "b": node[[top(i) for i in some.tolist()]].astype(np.int64),
+                         "n": count[some].astype(np.int64)})
+
+    return run
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -118,10 +149,9 @@ def near_duplicate_classes(df: DataFrame, text: str = "text", identity: str = "d
     """Give every row ``class_id``, the lowest identity among its near-duplicates.
 
     Returns the columns of ``df``, its text only on demand, then ``class_id``, ``n_links`` (similar
-    texts that were compared with this one) and ``first_of_class``, true for one row of each
-    class. Texts of equal sketches are one node. In each band bucket every node is
-    compared with the bucket's lowest and highest node, so candidates grow with the
-    nodes and not with their square; links between the others run through these.
+    texts that share a band with this one) and ``first_of_class``, true for one row of each
+    class. Texts of equal sketches are one node. All nodes of a band bucket are compared
+    with each other, because texts can be similar while both are unlike the others.
     Rows without words, null texts included, are classes of their own.
     """
     sketch, node, row = free_names(df, "row_sketch", "row_node", "row_number")
@@ -137,20 +167,18 @@ def near_duplicate_classes(df: DataFrame, text: str = "text", identity: str = "d
     nodes = stored(rows.filter(F.col(sketch).isNotNull())
                    .groupBy(F.col(node).alias("node")).agg(F.first(sketch).alias("sketch")), "nodes")
     banded = add_columns(nodes, "sketch", "bands array<bigint>", _band_columns)
-    banded = stored(banded.select("node", F.explode("bands").alias("band")), "bands")
-    ends = (banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-            .filter("low != high"))
-    pairs = (banded.join(ends, "band")
-             .select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-             .filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct())
-    judged = _similarity(
-        pairs.join(nodes.select(F.col("node").alias("a"), F.col("sketch").alias("x")), "a")
-        .join(nodes.select(F.col("node").alias("b"), F.col("sketch").alias("y")), "b"))
-    links = stored(judged.filter(F.col("similarity") >= similarity), "similar")
+    banded = stored(banded.select("node", F.posexplode("bands").alias("number", "band")), "bands")
+    parts = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+             .select("band", F.ceil(F.col("n") / PART_NODES).alias("parts")))
+    members = (banded.join(parts, "band")
+               .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+               .select("node", "number", "band", "part", F.least("part", "other").alias("low"),
+                       F.greatest("part", "other").alias("high")))
+    links = stored(members.join(nodes, "node").groupBy("band", "low", "high")
+                   .applyInArrow(_links_of_tile(similarity), "a bigint, b bigint, n bigint"), "similar")
     roots = components(links)
-    degree = (links.select(F.explode(F.array("a", "b")).alias("node"))
-              .groupBy("node").agg(F.count(F.lit(1)).alias("n")))
+    degree = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     placed = (rows.select(own_id, row, F.when(F.col(sketch).isNotNull(), F.col(node)).alias("node"))
               .join(roots, "node", "left").join(degree, "node", "left")
               .select(own_id, row, F.coalesce("n", F.lit(0)).alias("n_links"),

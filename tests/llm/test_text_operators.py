@@ -1,6 +1,7 @@
 """Text operators against plain versions, on small rows with odd ones among them."""
 
 import os
+import random
 
 import pytest
 from brute import lines_kept, passages_kept, secrets, sha, word_runs
@@ -108,6 +109,31 @@ def test_near_duplicates_share_a_class(docs):
     assert sum(r.first_of_class for r in known) == len({r.class_id for r in known})
 
 
+def family_on_one_template(pairs=150, places=120):
+    """Made-up texts on one template: unlike each other but for the two texts of each pair."""
+    draw = random.Random(5)
+    rows = []
+    for k in range(pairs):
+        own = {i: f"own{k}x{i}" for i in draw.sample(range(places), 10)}
+        for twin in range(2):
+            late = {i: f"late{k}x{twin}" for i in draw.sample(range(places), 12)} if twin else {}
+            filled = own | late
+            rows.append((2 * k + twin, " ".join(f"t{i}a t{i}b t{i}c t{i}d t{i}e " + filled.get(i, f"t{i}f")
+                                                for i in range(places))))
+    return rows
+
+
+def test_similar_texts_meet_in_a_family_of_unlike_ones(spark):
+    rows = family_on_one_template()
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    sets = [word_runs(t) for _, t in rows]
+    near = [(i, i + 1) for i in range(0, len(rows), 2)
+            if len(sets[i] & sets[i + 1]) >= 0.82 * len(sets[i] | sets[i + 1])]
+    assert len(near) > 100
+    assert [p for p in near if got[p[0]] != got[p[1]]] == []
+
+
 def test_scores_back_off(spark):
     rows = spark.createDataFrame([(1, "a b c"), (2, "a b d"), (3, None)], "doc_id long, text string")
     got = {r.doc_id: r.lm_score for r in model_scores.score_documents(rows, order=2).collect()}

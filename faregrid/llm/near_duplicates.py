@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregrid.llm.frames import add_columns, free_names, stored
+from faregrid.llm.frames import add_columns, free_names, slices, stored
 from faregrid.llm.text_arrays import mix, runs, words
 
 SHINGLE_WORDS = 5
@@ -20,16 +20,14 @@ REGISTERS = 512
 BANDS, BAND_ROWS = 32, 8
 #: Larger band buckets are cut into parts of about so many nodes; each two parts meet in a tile.
 PART_NODES = 256
+#: Standard errors of a sketch's estimate; beyond five, one pair in millions is lost.
+SLACK = 5
 TAG = np.uint64(0xFFFF)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def sketches(texts: pa.Array) -> np.ndarray:
-    """One row of REGISTERS 16-bit tags for each text; a text without words has zeros.
-
-    A register holds arrival time and tag in one number, so the minimum keeps both.
-    A run stops as soon as its next arrival is later than all registers of its text.
-    """
+def counted_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct word runs of some texts in order, how often each stands there, and its text."""
     shingles, at = runs(*words(texts), SHINGLE_WORDS)
     text = np.repeat(np.arange(len(texts)), np.diff(at))
     order = np.lexsort((shingles, text))
@@ -37,8 +35,41 @@ def sketches(texts: pa.Array) -> np.ndarray:
     new = np.ones(len(text), bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])
     places = np.flatnonzero(new)
-    weight = np.diff(np.append(places, len(text))).astype(np.float64)
-    shingles, text = shingles[places], text[places]
+    return shingles[places], np.diff(np.append(places, len(text))), text[places]
+
+
+def likeness(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray]) -> float:
+    """The probability Jaccard similarity of two texts' distinct runs and counts.
+
+    A shared run i adds 1 / sum over all runs j of max(x[j] / x[i], y[j] / y[i]).
+    Without repeated runs this is the share of common runs.
+    """
+    (a, x), (b, y) = one, two
+    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
+    both = b[at] == a
+    if not both.any():
+        return 0.0
+    all_x, all_y = x.sum(), y.sum()
+    x, y = x[both], y[at[both]]
+    if x.max() == y.max() == 1:
+        return len(x) / (all_x + all_y - len(x))
+    order = np.argsort(-(x / y), kind="stable")
+    x, y = x[order], y[order]
+    # Runs up to i in this order have the larger ratio in x, later ones in y.
+    left = (all_x - x.sum() + np.cumsum(x)) / x
+    right = (all_y - np.cumsum(y)) / y
+    return float((1 / (left + right)).sum())
+
+
+def sketches(texts: pa.Array) -> np.ndarray:
+    """One row of REGISTERS 16-bit tags for each text; a text without words has zeros.
+
+    A register holds arrival time and tag in one number, so the minimum keeps both.
+    A run stops as soon as its next arrival is later than all registers of its text.
+    """
+    shingles, weight, text = counted_runs(texts)
+    some = np.bincount(text, minlength=len(texts)) > 0
+    weight = weight.astype(np.float64)
     registers = np.full(len(texts) * REGISTERS, np.iinfo(np.uint64).max, np.uint64)
     clock, arrival = np.zeros(len(text)), np.uint64(0)
     while len(text):
@@ -55,7 +86,7 @@ def sketches(texts: pa.Array) -> np.ndarray:
         shingles, text, weight = shingles[open_], text[open_], weight[open_]
         clock, arrival = times[open_, -1], number[-1]
     tags = (registers & TAG).astype(np.uint16).reshape(-1, REGISTERS)
-    tags[np.diff(at) == 0] = 0
+    tags[~some] = 0
     return tags
 
 
@@ -77,13 +108,29 @@ def _band_columns(sketch: pa.Array) -> list:
     return [list(value.view(np.int64))]
 
 
+def _runs_of(texts: pa.Array, order: np.ndarray, wanted: np.ndarray) -> dict:
+    """The distinct runs and counts of the wanted texts, by their place in ``order``."""
+    out = {}
+    chosen = texts.take(pa.array(order[wanted]))
+    for part, some in slices(pa.record_batch([pa.array(wanted)], ["place"]), chosen):
+        shingles, count, text = counted_runs(some)
+        ends = np.searchsorted(text, np.arange(len(some) + 1))
+        for k, place in enumerate(part["place"].to_pylist()):
+            out[place] = shingles[ends[k]:ends[k + 1]], count[ends[k]:ends[k + 1]]
+    return out
+
+
 def _links_of_tile(similarity: float):
     """Compare the nodes of one tile of a band bucket.
 
+    The sketches only sort out pairs that lie SLACK standard errors below the limit;
+    the word runs of the others decide.
     A pair counts only in the first band that it shares, so once in all tiles.
     Every node with a similar one gets the lowest node that it reaches inside the
     tile and its number of similar nodes; the rows never outgrow the tile.
     """
+    least = similarity - SLACK * (similarity * (1 - similarity) / REGISTERS) ** 0.5
+
     def run(tile: pa.Table) -> pa.Table:
         node, part = tile["node"].to_numpy(), tile["part"].to_numpy()
         tags = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
@@ -95,11 +142,14 @@ def _links_of_tile(similarity: float):
         for i in range(split if across else len(node)):
             first = split if across else i + 1
             equal = tags[first:] == tags[i]
-            near = np.flatnonzero(equal.mean(axis=1) >= similarity)
+            near = np.flatnonzero(equal.mean(axis=1) >= least)
             shared = equal[near, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).all(axis=2)
             near = near[shared.argmax(axis=1) == tile["number"][0].as_py()] + first
             pairs.append(np.column_stack([np.full(len(near), i), near]))
         pairs = np.concatenate(pairs)
+        bodies = _runs_of(tile["body"].combine_chunks(), order, np.unique(pairs))
+        alike = [likeness(bodies[i], bodies[j]) >= similarity for i, j in pairs.tolist()]
+        pairs = pairs[np.array(alike, bool)]
         root = list(range(len(node)))
 
         def top(i: int) -> int:
@@ -151,31 +201,38 @@ def near_duplicate_classes(df: DataFrame, text: str = "text", identity: str = "d
     Returns the columns of ``df``, its text only on demand, then ``class_id``, ``n_links`` (similar
     texts that share a band with this one) and ``first_of_class``, true for one row of each
     class. Texts of equal sketches are one node. All nodes of a band bucket are compared
-    with each other, because texts can be similar while both are unlike the others.
+    with each other, because texts can be similar while both are unlike the others;
+    two are similar if their word runs have at least the given ``likeness``.
     Rows without words, null texts included, are classes of their own.
     """
     sketch, node, row = free_names(df, "row_sketch", "row_node", "row_number")
     gone = {"class_id", "n_links", "first_of_class"} | (set() if keep_text else {text.lower()})
     kept = [c for c in df.columns if c.lower() not in gone]
-    own_id, = free_names(df, "row_identity")
+    own_id, body = free_names(df, "row_identity", "row_body")
     drawn = add_columns(df.select(*[F.col(f"`{c}`") for c in df.columns],
                                   F.col(identity).alias(own_id)),
                         text, f"{sketch} binary", _sketch_columns)
     rows = stored(drawn.select(*[F.col(f"`{c}`") for c in kept], own_id, sketch,
+                               *([] if keep_text else [F.col(text).alias(body)]),
                                F.xxhash64(sketch).alias(node),
                                F.monotonically_increasing_id().alias(row)), "sketches")
     nodes = stored(rows.filter(F.col(sketch).isNotNull())
-                   .groupBy(F.col(node).alias("node")).agg(F.first(sketch).alias("sketch")), "nodes")
+                   .groupBy(F.col(node).alias("node"))
+                   .agg(F.first(sketch).alias("sketch"), F.min(row).alias("at")), "nodes")
     banded = add_columns(nodes, "sketch", "bands array<bigint>", _band_columns)
     banded = stored(banded.select("node", F.posexplode("bands").alias("number", "band")), "bands")
     parts = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
              .select("band", F.ceil(F.col("n") / PART_NODES).alias("parts")))
-    members = (banded.join(parts, "band")
+    shared = banded.join(parts, "band")
+    bodies = (nodes.join(shared.select("node").distinct(), "node")
+              .join(rows.select(F.col(row).alias("at"), F.col(text if keep_text else body).alias("body")), "at")
+              .drop("at"))
+    members = (shared
                .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
                .select("node", "number", "band", "part", F.least("part", "other").alias("low"),
                        F.greatest("part", "other").alias("high")))
-    links = stored(members.join(nodes, "node").groupBy("band", "low", "high")
+    links = stored(members.join(bodies, "node").groupBy("band", "low", "high")
                    .applyInArrow(_links_of_tile(similarity), "a bigint, b bigint, n bigint"), "similar")
     roots = components(links)
     degree = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
@@ -189,5 +246,5 @@ def near_duplicate_classes(df: DataFrame, text: str = "text", identity: str = "d
         row, "n_links",
         F.when(F.col("root").isNull(), F.col(own_id)).otherwise(F.col("first")[own_id]).alias("class_id"),
         (F.col("root").isNull() | (F.col("first")[row] == F.col(row))).alias("first_of_class"))
-    return (rows.drop(sketch, node, own_id).join(classed, row)
+    return (rows.drop(sketch, node, own_id, body).join(classed, row)
             .select(*[F.col(f"`{c}`") for c in kept], "class_id", "n_links", "first_of_class"))

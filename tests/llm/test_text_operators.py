@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from brute import lines_kept, passages_kept, secrets, sha, word_runs
 from pyspark.sql import functions as F
@@ -134,6 +135,29 @@ def test_similar_texts_meet_in_a_family_of_unlike_ones(spark):
     assert [p for p in near if got[p[0]] != got[p[1]]] == []
 
 
+def test_word_runs_decide_at_the_limit(spark):
+    # Made-up pairs: 200 word runs each, of which a few more or a few less than the limit are shared.
+    rows, want = [], {}
+    for k in range(120):
+        ends = 20 if k % 2 else 25  # 180 of 220 runs shared, or 175 of 225
+        start = " ".join(f"w{k}x{i}" for i in range(204 - ends))
+        for twin in range(2):
+            rows.append((2 * k + twin, start + "".join(f" e{k}x{twin}x{i}" for i in range(ends))))
+        one, two = word_runs(rows[-2][1]), word_runs(rows[-1][1])
+        want[2 * k + 1] = 2 * k + (len(one & two) < 0.8 * len(one | two))
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert 0 < sum(i == c for i, c in want.items()) < len(want)
+    assert {i: got[i] for i in want} == want
+
+
+def test_likeness_counts_repeated_runs():
+    x, y = {1: 3, 2: 1, 5: 2}, {1: 1, 2: 4, 7: 1}
+    want = sum(1 / sum(max(x.get(j, 0) / x[i], y.get(j, 0) / y[i]) for j in x | y) for i in x.keys() & y)
+    arrays = [(np.array(list(d), np.uint64), np.array(list(d.values()))) for d in (x, y)]
+    assert near_duplicates.likeness(*arrays) == pytest.approx(want)
+
+
 def test_scores_back_off(spark):
     rows = spark.createDataFrame([(1, "a b c"), (2, "a b d"), (3, None)], "doc_id long, text string")
     got = {r.doc_id: r.lm_score for r in model_scores.score_documents(rows, order=2).collect()}

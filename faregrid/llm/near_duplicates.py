@@ -91,21 +91,15 @@ def sketches(texts: pa.Array) -> np.ndarray:
 
 
 def _sketch_columns(texts: pa.Array) -> list:
-    tags = sketches(texts)
-    some = tags.any(axis=1)
-    return [[row.tobytes() if ok else None for row, ok in zip(tags, some)]]
-
-
-def _band_columns(sketch: pa.Array) -> list:
-    """A hash for each band of registers."""
-    if not len(sketch):
-        return [[]]
-    rows = np.frombuffer(b"".join(sketch.to_pylist()), np.uint16).reshape(-1, REGISTERS)
+    """The sketch of each text and a hash for each of its bands; null without words."""
+    rows = sketches(texts)
+    some = rows.any(axis=1)
     value = np.zeros((len(rows), BANDS), np.uint64)
     value += np.arange(BANDS, dtype=np.uint64)
     for k in range(BAND_ROWS):
         value = mix(value * STEP + rows[:, k:BANDS * BAND_ROWS:BAND_ROWS].astype(np.uint64) + np.uint64(1))
-    return [list(value.view(np.int64))]
+    return [[row.tobytes() if ok else None for row, ok in zip(rows, some)],
+            [row if ok else None for row, ok in zip(value.view(np.int64), some)]]
 
 
 def _runs_of(texts: pa.Array, order: np.ndarray, wanted: np.ndarray) -> dict:
@@ -203,30 +197,33 @@ def near_duplicate_classes(df: DataFrame, text: str = "text", identity: str = "d
     class. Texts of equal sketches are one node. All nodes of a band bucket are compared
     with each other, because texts can be similar while both are unlike the others;
     two are similar if their word runs have at least the given ``likeness``.
-    Rows without words, null texts included, are classes of their own.
+    Texts without words are similar only to equal ones; null counts as empty.
     """
     sketch, node, row = free_names(df, "row_sketch", "row_node", "row_number")
     gone = {"class_id", "n_links", "first_of_class"} | (set() if keep_text else {text.lower()})
     kept = [c for c in df.columns if c.lower() not in gone]
-    own_id, body = free_names(df, "row_identity", "row_body")
+    own_id, body, bands = free_names(df, "row_identity", "row_body", "row_bands")
     drawn = add_columns(df.select(*[F.col(f"`{c}`") for c in df.columns],
                                   F.col(identity).alias(own_id)),
-                        text, f"{sketch} binary", _sketch_columns)
-    rows = stored(drawn.select(*[F.col(f"`{c}`") for c in kept], own_id, sketch,
+                        text, f"{sketch} binary, {bands} array<bigint>", _sketch_columns)
+    rows = stored(drawn.select(*[F.col(f"`{c}`") for c in kept], own_id, sketch, bands,
                                *([] if keep_text else [F.col(text).alias(body)]),
-                               F.xxhash64(sketch).alias(node),
+                               F.when(F.col(sketch).isNotNull(), F.xxhash64(sketch))
+                               .otherwise(F.xxhash64(F.lit("no words"), F.coalesce(text, F.lit(""))))
+                               .alias(node),
                                F.monotonically_increasing_id().alias(row)), "sketches")
-    nodes = stored(rows.filter(F.col(sketch).isNotNull())
-                   .groupBy(F.col(node).alias("node"))
-                   .agg(F.first(sketch).alias("sketch"), F.min(row).alias("at")), "nodes")
-    banded = add_columns(nodes, "sketch", "bands array<bigint>", _band_columns)
-    banded = stored(banded.select("node", F.posexplode("bands").alias("number", "band")), "bands")
+    nodes = (rows.filter(F.col(sketch).isNotNull())
+             .groupBy(F.col(node).alias("node")).agg(F.first(bands).alias("bands")))
+    banded = stored(nodes.select("node", F.posexplode("bands").alias("number", "band")), "bands")
     parts = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
              .select("band", F.ceil(F.col("n") / PART_NODES).alias("parts")))
-    shared = banded.join(parts, "band")
-    bodies = (nodes.join(shared.select("node").distinct(), "node")
-              .join(rows.select(F.col(row).alias("at"), F.col(text if keep_text else body).alias("body")), "at")
-              .drop("at"))
+    shared = stored(banded.join(parts, "band"), "shared-bands")
+    # Written first, so that its size is known and a small table doesn't move all texts.
+    wanted = stored(shared.select("node").distinct(), "compared")
+    bodies = (rows.select(F.col(node).alias("node"), F.col(sketch).alias("sketch"),
+                          F.col(text if keep_text else body).alias("body")).join(wanted, "node")
+              .groupBy("node").agg(F.min(F.struct("sketch", "body")).alias("one"))
+              .select("node", "one.*"))
     members = (shared
                .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
@@ -236,15 +233,14 @@ def near_duplicate_classes(df: DataFrame, text: str = "text", identity: str = "d
                    .applyInArrow(_links_of_tile(similarity), "a bigint, b bigint, n bigint"), "similar")
     roots = components(links)
     degree = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
-    placed = (rows.select(own_id, row, F.when(F.col(sketch).isNotNull(), F.col(node)).alias("node"))
+    placed = (rows.select(own_id, row, F.col(node).alias("node"))
               .join(roots, "node", "left").join(degree, "node", "left")
               .select(own_id, row, F.coalesce("n", F.lit(0)).alias("n_links"),
                       F.coalesce("root", "node").alias("root")))
-    firsts = (placed.filter(F.col("root").isNotNull()).groupBy("root")
+    firsts = (placed.groupBy("root")
               .agg(F.min(F.struct(F.col(own_id).isNull(), own_id, row)).alias("first")))
-    classed = placed.join(firsts, "root", "left").select(
-        row, "n_links",
-        F.when(F.col("root").isNull(), F.col(own_id)).otherwise(F.col("first")[own_id]).alias("class_id"),
-        (F.col("root").isNull() | (F.col("first")[row] == F.col(row))).alias("first_of_class"))
-    return (rows.drop(sketch, node, own_id, body).join(classed, row)
+    classed = placed.join(firsts, "root").select(
+        row, "n_links", F.col("first")[own_id].alias("class_id"),
+        (F.col("first")[row] == F.col(row)).alias("first_of_class"))
+    return (rows.drop(sketch, bands, node, own_id, body).join(classed, row)
             .select(*[F.col(f"`{c}`") for c in kept], "class_id", "n_links", "first_of_class"))

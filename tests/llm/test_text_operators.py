@@ -151,6 +151,14 @@ def test_word_runs_decide_at_the_limit(spark):
     assert {i: got[i] for i in want} == want
 
 
+def test_equal_texts_without_words_keep_one_row(spark):
+    rows = spark.createDataFrame([(1, "\n\n"), (2, None), (3, "\n\n"), (4, ""), (5, "..."), (6, "\n\n")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: (r.class_id, r.first_of_class)
+           for r in near_duplicates.near_duplicate_classes(rows).collect()}
+    assert got == {1: (1, True), 2: (2, True), 3: (1, False), 4: (2, False), 5: (5, True), 6: (1, False)}
+
+
 def test_likeness_counts_repeated_runs():
     x, y = {1: 3, 2: 1, 5: 2}, {1: 1, 2: 4, 7: 1}
     want = sum(1 / sum(max(x.get(j, 0) / x[i], y.get(j, 0) / y[i]) for j in x | y) for i in x.keys() & y)

@@ -168,14 +168,18 @@ def learn(labelled: DataFrame, text: str = "text", language: str = "lang",
           per_language: int = 300, max_chars: int = 20_000) -> Models:
     """Fit the models on a bounded sample of labelled texts.
 
-    The sample holds ``per_language`` texts of each language, chosen by hash among
+    The sample holds ``per_language`` distinct texts of each language, chosen by hash among
     those of 1 to ``max_chars`` code points. Rows with a null text or language don't count.
     """
-    rows = (labelled.select(F.col(text).alias("t"), F.col(language).alias("l"))
+    rows = (labelled.select(F.col(text).alias("t"), F.col(language).alias("l"),
+                            F.xxhash64(text).alias("h"))
             .filter(F.col("l").isNotNull() & F.col("t").rlike(r"\p{L}")
                     & (F.length("t") <= max_chars)))
-    order = Window.partitionBy("l").orderBy(F.xxhash64("t"), "t")
-    sample = rows.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language)
+    # Only hashes are made distinct and ranked; the texts of the chosen ones are fetched afterwards.
+    order = Window.partitionBy("l").orderBy("h")
+    chosen = (rows.select("l", "h").distinct().withColumn("n", F.row_number().over(order))
+              .filter(F.col("n") <= per_language))
+    sample = rows.join(F.broadcast(chosen), ["l", "h"]).groupBy("l", "n").agg(F.min("t").alias("t"))
     texts: dict[str, list[str]] = {}
     for row in sample.orderBy("l", "n").collect():
         texts.setdefault(row.l, []).append(row.t)

@@ -96,6 +96,16 @@ def test_language_of_held_out_texts(spark):
         assert row.accepted == (row.want != "und")
 
 
+def test_copies_take_no_places_of_the_language_sample(spark):
+    texts = spark.createDataFrame([(prose(k, 30), "a") for k in range(1, 25)], "text string, lang string")
+    first = texts.orderBy(F.xxhash64("text")).limit(1)
+    copies = first.crossJoin(spark.range(40)).drop("id")
+    once = language.learn(texts, per_language=20)
+    often = language.learn(texts.union(copies), per_language=20)
+    assert [len(k) for k in often.keys] == [len(k) for k in once.keys]
+    assert often.means == pytest.approx(once.means)
+
+
 def test_near_duplicates_share_a_class(docs):
     rows = near_duplicates.near_duplicate_classes(docs, keep_text=True).collect()
     assert len(rows) == len(TEXTS) + 1

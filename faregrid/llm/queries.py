@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.llm import (benchmark_leaks, byte_tokens, language, line_dedup, model_scores,
-                          near_duplicates, repeated_passages, secrets)
-from faregrid.llm.frames import table
+                          near_duplicates, personal_data, repeated_passages, secrets, vector_codes)
+from faregrid.llm.frames import stored, table
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -86,3 +87,26 @@ def benchmark_leaks_of_documents(spark: SparkSession, location: str) -> DataFram
     found = benchmark_leaks.find_leaks(table(spark, location, "documents").select("doc_id", "text"),
                                        table(spark, location, "benchmark"))
     return found.select("doc_id", (F.size("leaked_items") > 0).alias("leaked"), "leaked_items")
+
+
+def find_personal_data(spark: SparkSession, location: str) -> DataFrame:
+    """Personal data of every document, and the words near it that give it away."""
+    found = personal_data.sanitise(table(spark, location, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long")
+    plain = F.filter("personal", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")],
+                        F.sha2(_digest(plain), 256).alias("base_sha256"),
+                        _digest(F.col("personal")).alias("spans"))
+
+
+def compress_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """A short code for every embedding, with its error and that of its whole label."""
+    coded, books = vector_codes.compress(table(spark, location, "embeddings")
+                                         .select("vec_id", "label", "embedding"))
+    coded = stored(coded, "codes")
+    labels = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    told = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    digits = F.array_join(F.transform("code", lambda i: F.lower(F.lpad(F.hex(i), 2, "0"))), "")
+    return (coded.join(labels, F.col("label").eqNullSafe(F.col("same")))
+            .select("vec_id", digits.alias("code"), "error", "label_error",
+                    F.lit(told).alias("codebooks_sha256")))

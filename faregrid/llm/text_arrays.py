@@ -56,10 +56,11 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return _powers(int(base), 1 << max(n - 1, 1).bit_length())[:n]
 
 
-def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word of some texts, and where each text's words start.
+def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of some texts: hashes, places, and where each text's words start.
 
-    A word is a run of letters and digits, without regard to case.
+    A word is a run of letters and digits, without regard to case. Its place is the
+    code point where it opens and the one after its end, counted over all texts in a row.
     """
     codes, starts = code_points(texts)
     folded = folded_letters()[codes].astype(np.uint64)
@@ -77,7 +78,13 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(mix(folded) * powers(BASE, len(codes)), out=sums[1:])
     hashes = mix((sums[b] - sums[a]) * powers(UNBASE, len(codes) + 1)[a])
-    return hashes, np.searchsorted(a, starts)
+    return hashes, a, b, np.searchsorted(a, starts)
+
+
+def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of some texts, and where each text's words start."""
+    hashes, _, _, starts = word_places(texts)
+    return hashes, starts
 
 
 def runs(hashes: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -78,6 +78,14 @@ SCHEMAS = {
     "payments": _schema(
         ("booking_id", LongType()), ("amount", MONEY), ("method", StringType()),
         ("status", StringType()), ("paid_at", TS)),
+    "notifications": _schema(
+        ("notification_id", LongType()), ("user_id", LongType()), ("type", StringType()),
+        ("message", StringType()), ("meta", StringType()), ("is_read", BooleanType()),
+        ("created_at", TS)),
+    "ticket_exchange": _schema(
+        ("exchange_id", LongType()), ("requester_id", LongType()), ("receiver_id", LongType()),
+        ("booking_id_from", LongType()), ("booking_id_to", LongType()), ("status", StringType()),
+        ("requested_at", TS), ("resolved_at", TS), ("admin_note", StringType())),
 }
 
 # A second log, of actions that the first one lacks; it keeps no status.
@@ -110,4 +118,5 @@ REFERENCES = [
 ]
 
 # The tables that ingest takes over.
-TABLE_NAMES = [name for name in SCHEMAS if name not in ("payments", "action_requests")]
+TABLE_NAMES = [name for name in SCHEMAS
+               if name not in ("payments", "action_requests", "notifications", "ticket_exchange")]

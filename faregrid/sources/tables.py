@@ -125,6 +125,14 @@ class Tables:
     def payments(self) -> DataFrame:
         return self.load("payments")
 
+    @cached_property
+    def notifications(self) -> DataFrame:
+        return self.load("notifications")
+
+    @cached_property
+    def ticket_exchange(self) -> DataFrame:
+        return self.load("ticket_exchange")
+
     @cached_property
     def api_requests(self) -> DataFrame:
         return self.load("api_requests")

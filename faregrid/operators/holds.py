@@ -70,3 +70,27 @@ def hold_requests_stream(log: DataFrame) -> DataFrame:
         "request_id", "ts", "event_time", "user_id", as_long("scheduleID").alias("schedule_id"),
         F.col("seatNumber").alias("seat_number"), as_date("journeyDate").alias("journey_date"),
         text_key("seatNumber").alias("seat_key"))
+
+
+def stored_seat_holds(holds: DataFrame) -> DataFrame:
+    """The active holds of each seat as arrays, lowest id first; ends in microseconds."""
+    end = F.unix_micros(F.to_timestamp_ltz(F.col("expires_at").cast("string")))
+    one = F.struct("hold_id", "user_id", end.alias("end"))
+    seats = (holds.filter(text_is("status", "active") & F.col("expires_at").isNotNull())
+             .groupBy("schedule_id", text_key("seat_number").alias("seat_key"), "journey_date")
+             .agg(F.array_sort(F.collect_list(one)).alias("h")))
+    return seats.select("schedule_id", "seat_key", "journey_date", F.col("h.hold_id").alias("holds"),
+                        F.col("h.user_id").alias("riders"), F.col("h.end").alias("ends"))
+
+
+def apply_placed_holds(holds: DataFrame, requests: DataFrame, outcomes: DataFrame, as_of) -> DataFrame:
+    """The next seat holds: new and extended ones, and those that lapsed by ``as_of`` expired."""
+    from faregrid.sources.sinks import append_with_keys
+
+    ends = outcomes.filter("hold IS NOT NULL").groupBy("hold").agg(F.max("expires_at").alias("_end"))
+    kept = (holds.join(ends, F.col("hold_id") == F.col("hold"), "left")
+            .withColumn("expires_at", F.coalesce("_end", "expires_at")).select(*holds.columns))
+    made = (requests.join(ends, -F.col("request_id") == F.col("hold"))
+            .withColumns({"status": F.lit("active"), "expires_at": F.col("_end")}))
+    new = append_with_keys(holds, made, "hold_id", ["ts", "request_id"]).select(*holds.columns)
+    return expire_holds(kept.unionByName(new), as_of)

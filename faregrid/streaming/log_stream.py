@@ -24,6 +24,10 @@ from faregrid.sources.schemas import SCHEMAS
 DEFAULT_DELAY = "7 hours"
 END_MARKER_TS = dt.datetime(2999, 1, 1)
 END_MARKER_PATH = "__end_of_input__"
+# A micro-batch takes no more new files than this, whatever has piled up.
+BATCH_BYTES = 8 << 30
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str = "api_requests*.parquet",
@@ -32,6 +36,8 @@ def read_log_stream(spark: SparkSession, folder: str, file_glob: str = "api_requ
     reader = spark.readStream.schema(SCHEMAS["api_requests"]).option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(folder)
 
 
@@ -81,11 +87,9 @@ def watermarked(log: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
 
 
 def state_partitions(spark: SparkSession) -> int:
-    """Partitions for streaming state: the session's shuffle partitions, but
-    no more than twice the cluster's cores (each one is a state store that
-    every micro-batch commits)."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+    """Partitions for streaming state: the session's shuffle partitions. They stay for the
+    life of a query, so choose them for the data to come and not for today's cores."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_stream(stream: DataFrame, folder: str, schema, once: bool = True,
@@ -95,7 +99,8 @@ def run_stream(stream: DataFrame, folder: str, schema, once: bool = True,
 
     The number of state partitions is fixed when a query first starts and
     kept in its checkpoint; it is taken from ``partitions`` (default
-    ``state_partitions``) for the start only.
+    ``state_partitions``) for the start only. State is kept in RocksDB, so it may
+    outgrow the memory of the executors.
     """
     spark = stream.sparkSession
     writer = (stream.writeStream.format("parquet")
@@ -103,12 +108,15 @@ def run_stream(stream: DataFrame, folder: str, schema, once: bool = True,
               .option("checkpointLocation", f"{folder}/checkpoint")
               .outputMode(mode))
     writer = writer.trigger(availableNow=True) if once else writer
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions or state_partitions(spark)))
+    wanted = {"spark.sql.shuffle.partitions": str(partitions or state_partitions(spark)), STATE_STORE: ROCKSDB}
+    previous = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         query = writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     if once:
         query.awaitTermination()
     return query

@@ -11,7 +11,11 @@ Times are ``datetime`` values without zone.
 from __future__ import annotations
 
 import math
-from datetime import timedelta
+from datetime import datetime, timedelta
+
+#: What ``matters_until`` returns for a state that is worth nothing; None is for one worth keeping.
+NEVER = datetime.min
+EPOCH = datetime(1970, 1, 1)
 
 LOCK_FAILURES = 5
 LOCK_MINUTES = 15
@@ -29,6 +33,7 @@ class LoginLockout:
     """
 
     output_fields = ["request_id", "email_key", "outcome", "attempts_left", "minutes_remaining"]
+    state_fields = "failures int, locked_until timestamp_ntz"
 
     @staticmethod
     def initial():
@@ -60,9 +65,9 @@ class LoginLockout:
         return {"failures": failures, "locked_until": ts + timedelta(minutes=LOCK_MINUTES)}, out
 
     @staticmethod
-    def retire(key, state, watermark):
-        """An email with no failures counted and no lock has nothing to keep."""
-        return state["failures"] == 0 and state["locked_until"] is None
+    def matters_until(state):
+        """A lock that has ended leaves nothing to keep, nor does an email without failures."""
+        return state["locked_until"] or (NEVER if state["failures"] == 0 else None)
 
 
 class CodeVerification:
@@ -75,6 +80,7 @@ class CodeVerification:
     """
 
     output_fields = ["request_id", "contact_key", "action", "outcome"]
+    state_fields = "code string, issued_at timestamp_ntz, checks int, verified boolean"
 
     @staticmethod
     def initial():
@@ -112,9 +118,9 @@ class CodeVerification:
         return state, out
 
     @staticmethod
-    def retire(key, state, watermark):
+    def matters_until(state):
         """A contact without a stored code has nothing to keep."""
-        return state["code"] is None
+        return NEVER if state["code"] is None else None
 
 
 class HoldLifecycle:
@@ -128,6 +134,7 @@ class HoldLifecycle:
 
     output_fields = ["request_id", "user_id", "schedule_id", "seat_number", "journey_date",
                      "outcome", "expires_at"]
+    state_fields = "holder long, expires_at timestamp_ntz"
 
     @staticmethod
     def initial():
@@ -152,9 +159,49 @@ class HoldLifecycle:
         return {"holder": user, "expires_at": out["expires_at"]}, out
 
     @staticmethod
-    def retire(key, state, watermark):
-        """A seat whose hold ended before the watermark can only see new holds."""
-        return state["expires_at"] is None or state["expires_at"] < watermark
+    def matters_until(state):
+        """After a seat's hold has ended there can only be new holds."""
+        return state["expires_at"] or NEVER
+
+
+class SeatHolds:
+    """Per seat (trip, seat, date): all its holds, the stored ones first.
+
+    The first hold that hasn't lapsed decides: another rider's rejects a request, the
+    rider's own is extended. Without one, a booking made by then blocks the
+    seat, else a new hold follows the others. ``hold`` tells which one a request made or
+    extended: a stored hold's id, or the negative id of the request that made it.
+    """
+
+    output_fields = ["request_id", "outcome", "expires_at", "hold"]
+    state_fields = "holds array<bigint>, riders array<bigint>, ends array<bigint>"
+
+    @staticmethod
+    def initial():
+        return {"holds": [], "riders": [], "ends": []}
+
+    @staticmethod
+    def step(state, e):
+        out = {"request_id": e["request_id"], "outcome": None, "expires_at": None, "hold": None}
+        now = (e["ts"] - EPOCH) // timedelta(microseconds=1)
+        live = [i for i, end in enumerate(state["ends"]) if end >= now]
+        if live and state["riders"][live[0]] != e["user_id"]:
+            return state, out | {"outcome": "rejected"}
+        if not live and e["booked_from"] is not None and e["booked_from"] <= e["ts"]:
+            return state, out | {"outcome": "booked"}
+        # What has lapsed stays so, as requests come in time order.
+        kept = {name: [values[i] for i in live] for name, values in state.items()}
+        until = e["ts"] + timedelta(minutes=HOLD_MINUTES)
+        end = now + HOLD_MINUTES * 60_000_000
+        if live:
+            kept["ends"][0] = end
+            return kept, out | {"outcome": "extended", "expires_at": until, "hold": kept["holds"][0]}
+        return ({"holds": [-e["request_id"]], "riders": [e["user_id"]], "ends": [end]},
+                out | {"outcome": "created", "expires_at": until, "hold": -e["request_id"]})
+
+    @staticmethod
+    def matters_until(state):
+        return EPOCH + timedelta(microseconds=max(state["ends"])) if state["ends"] else NEVER
 
 
 API_LIMIT = 200
@@ -171,10 +218,11 @@ class RateLimitWindow:
     """
 
     output_fields = ["request_id", "client", "window_start", "outcome"]
+    state_fields = "requests int, auth int, window_end timestamp_ntz"
 
     @staticmethod
     def initial():
-        return {"requests": 0, "auth": 0}
+        return {"requests": 0, "auth": 0, "window_end": None}
 
     @staticmethod
     def step(state, e):
@@ -188,9 +236,10 @@ class RateLimitWindow:
             auth += 1
             if auth > AUTH_LIMIT:
                 out["outcome"] = "auth_over_limit"
-        return {"requests": requests, "auth": auth}, out
+        end = e["window_start"] + timedelta(minutes=WINDOW_MINUTES)
+        return {"requests": requests, "auth": auth, "window_end": end}, out
 
     @staticmethod
-    def retire(key, state, watermark):
-        """True once the window (key = (client, window_start)) has closed."""
-        return key[1] + timedelta(minutes=WINDOW_MINUTES) < watermark
+    def matters_until(state):
+        """A window that has closed sees no more requests."""
+        return state["window_end"]

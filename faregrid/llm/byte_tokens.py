@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,8 @@ from faregrid.llm.frames import add_columns
 
 #: Splits a text into pre-tokens; merges never cross them.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 200_000
+#: Words remembered for certain; up to twice as many are, in about 250 bytes each.
+REMEMBERED = 400_000
 
 
 class WordTable:
@@ -70,22 +74,32 @@ class WordTable:
 
 
 class Codec(dict):
-    """Encodes pre-tokens; as a dictionary it remembers those it met lately."""
+    """Encodes pre-tokens; as a dictionary it remembers those it met lately.
+
+    When it is full, its words become the older half. Words still in use return from there.
+    """
 
     def __init__(self, rank_file: bytes):
         super().__init__()
         rows = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
-        self.bytes_of = {rank: token for token, rank in self.ranks.items()}
+        self.older: dict[str, tuple[int, ...]] = {}
+        by_rank = [b""] * (max(self.ranks.values(), default=-1) + 1)
+        for token, rank in self.ranks.items():
+            by_rank[rank] = token
+        self.bytes_of = pa.array(by_rank, pa.binary())
         self.table = WordTable(self.ranks)
         self.split = regex.compile(PATTERN).findall
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        raw = word.encode()
-        rank = self.table.get(raw)
-        ids = (rank,) if rank is not None else self.merge(raw)
+        ids = self.older.get(word)
+        if ids is None:
+            raw = word.encode()
+            rank = self.table.get(raw)
+            ids = (rank,) if rank is not None else self.merge(raw)
         if len(word) <= 64:
             self[word] = ids
         return ids
@@ -98,11 +112,8 @@ class Codec(dict):
         """
         n = len(raw)
         ends, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        ranks, heap = self.ranks, []
-        for i in range(n - 1):
-            rank = ranks.get(raw[i:i + 2])
-            if rank is not None:
-                heap.append((rank, i, i + 2))
+        ranks = self.ranks
+        heap = [(ranks[pair], i, i + 2) for i in range(n - 1) if (pair := raw[i:i + 2]) in ranks]
         heapq.heapify(heap)
         while heap:
             _, left, stop = heapq.heappop(heap)
@@ -125,11 +136,19 @@ class Codec(dict):
             i = ends[i]
         return tuple(ids)
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
+    def encode(self, text: str) -> Iterator[int]:
+        return chain.from_iterable(map(self.__getitem__, self.split(text)))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+    def decode(self, ids: pa.Array, ends: np.ndarray) -> pa.Array:
+        """The bytes of texts whose ids stand in a row; ``ends`` has 0 and where each text ends.
+
+        The tokens' bytes lie one after the other as they are, so each text is a cut of them.
+        """
+        if not len(ids):
+            return pa.array([b""] * (len(ends) - 1), pa.binary())
+        tokens = self.bytes_of.take(ids)
+        cuts = np.frombuffer(tokens.buffers()[1], np.int32)[ends]
+        return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(cuts), tokens.buffers()[2]])
 
 
 @lru_cache(maxsize=2)
@@ -158,9 +177,11 @@ def encode(df: DataFrame, rank_file: bytes, text: str = "text", ids: str = "ids"
 
     def compute(texts: pa.Array) -> list:
         codec = _codec(shared.value)
-        rows = [np.array(codec.encode(t), np.int32) for t in texts.to_pylist()]
-        ends = np.cumsum([0] + [len(r) for r in rows]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))]
+        flat, ends = array("i"), [0]
+        for text in texts.to_pylist():
+            flat.extend(codec.encode(text))
+            ends.append(len(flat))
+        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(flat, np.int32)))]
 
     return add_columns(df, text, f"`{ids}` array<int>", compute)
 
@@ -171,6 +192,7 @@ def decode(df: DataFrame, rank_file: bytes, ids: str = "ids", decoded: str = "de
 
     def compute(arrays: pa.Array) -> list:
         codec = _codec(shared.value)
-        return [pa.array([codec.decode(a or ()) for a in arrays.to_pylist()], pa.binary())]
+        sizes = pc.list_value_length(arrays).fill_null(0).to_numpy(zero_copy_only=False)
+        return [codec.decode(arrays.flatten(), np.concatenate([[0], np.cumsum(sizes)]))]
 
     return add_columns(df, ids, f"`{decoded}` binary", compute)

@@ -61,16 +61,15 @@ def likeness(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarr
     return float((1 / (left + right)).sum())
 
 
-def sketches(texts: pa.Array) -> np.ndarray:
-    """One row of REGISTERS 16-bit tags for each text; a text without words has zeros.
+def sketches(shingles: np.ndarray, weight: np.ndarray, text: np.ndarray, size: int) -> np.ndarray:
+    """One row of REGISTERS 16-bit tags for each of ``size`` texts; one without words has zeros.
 
     A register holds arrival time and tag in one number, so the minimum keeps both.
     A run stops as soon as its next arrival is later than all registers of its text.
     """
-    shingles, weight, text = counted_runs(texts)
-    some = np.bincount(text, minlength=len(texts)) > 0
+    some = np.bincount(text, minlength=size) > 0
     weight = weight.astype(np.float64)
-    registers = np.full(len(texts) * REGISTERS, np.iinfo(np.uint64).max, np.uint64)
+    registers = np.full(size * REGISTERS, np.iinfo(np.uint64).max, np.uint64)
     clock, arrival = np.zeros(len(text)), np.uint64(0)
     while len(text):
         ahead = int(np.clip(20_000 // len(text), 1, 256))
@@ -91,15 +90,23 @@ def sketches(texts: pa.Array) -> np.ndarray:
 
 
 def _sketch_columns(texts: pa.Array) -> list:
-    """The sketch of each text and a hash for each of its bands; null without words."""
-    rows = sketches(texts)
-    some = rows.any(axis=1)
+    """The sketch of each text, a hash for each of its bands, and one of all its runs; null without words.
+
+    Short texts have few runs and often equal sketches, so only all runs and counts
+    tell whether two texts are the same.
+    """
+    shingles, count, text = counted_runs(texts)
+    rows = sketches(shingles, count, text, len(texts))
+    some = np.bincount(text, minlength=len(texts)) > 0
+    whole = np.zeros(len(texts), np.uint64)
+    np.add.at(whole, text, mix(shingles + mix(count.astype(np.uint64))))
     value = np.zeros((len(rows), BANDS), np.uint64)
     value += np.arange(BANDS, dtype=np.uint64)
     for k in range(BAND_ROWS):
         value = mix(value * STEP + rows[:, k:BANDS * BAND_ROWS:BAND_ROWS].astype(np.uint64) + np.uint64(1))
     return [[row.tobytes() if ok else None for row, ok in zip(rows, some)],
-            [row if ok else None for row, ok in zip(value.view(np.int64), some)]]
+            [row if ok else None for row, ok in zip(value.view(np.int64), some)],
+            pa.array(mix(whole).view(np.int64), mask=~some)]
 
 
 def _runs_of(texts: pa.Array, order: np.ndarray, wanted: np.ndarray) -> dict:
@@ -194,7 +201,7 @@ def near_duplicate_classes(df: DataFrame, text: str = "text", identity: str = "d
 
     Returns the columns of ``df``, its text only on demand, then ``class_id``, ``n_links`` (similar
     texts that share a band with this one) and ``first_of_class``, true for one row of each
-    class. Texts of equal sketches are one node. All nodes of a band bucket are compared
+    class. Texts of equal word runs are one node. All nodes of a band bucket are compared
     with each other, because texts can be similar while both are unlike the others;
     two are similar if their word runs have at least the given ``likeness``.
     Texts without words are similar only to equal ones; null counts as empty.
@@ -205,11 +212,10 @@ def near_duplicate_classes(df: DataFrame, text: str = "text", identity: str = "d
     own_id, body, bands = free_names(df, "row_identity", "row_body", "row_bands")
     drawn = add_columns(df.select(*[F.col(f"`{c}`") for c in df.columns],
                                   F.col(identity).alias(own_id)),
-                        text, f"{sketch} binary, {bands} array<bigint>", _sketch_columns)
+                        text, f"{sketch} binary, {bands} array<bigint>, {node} bigint", _sketch_columns)
     rows = stored(drawn.select(*[F.col(f"`{c}`") for c in kept], own_id, sketch, bands,
                                *([] if keep_text else [F.col(text).alias(body)]),
-                               F.when(F.col(sketch).isNotNull(), F.xxhash64(sketch))
-                               .otherwise(F.xxhash64(F.lit("no words"), F.coalesce(text, F.lit(""))))
+                               F.coalesce(node, F.xxhash64(F.lit("no words"), F.coalesce(text, F.lit(""))))
                                .alias(node),
                                F.monotonically_increasing_id().alias(row)), "sketches")
     nodes = (rows.filter(F.col(sketch).isNotNull())

@@ -65,7 +65,7 @@ def ownership(found: DataFrame, secrets: str, repository: str, owner: str) -> Da
     """
     each = found.select(F.explode(secrets).alias("s"), F.col(owner).alias("o"),
                         F.col(repository).alias("r"))
-    return (each.select(F.sha2("s.value", 256).alias("value_hash"), "o", "r").distinct()
+    return (each.select("s.value_hash", "o", "r").distinct()
             .groupBy("value_hash", "o").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("value_hash").agg(F.sum("n").alias("n_repositories"),
                                        F.count(F.lit(1)).alias("n_owners")))
@@ -83,20 +83,21 @@ def scan_secrets(df: DataFrame, text: str = "text", repository: str = "doc_id",
     kept = [c for c in df.columns if c.lower() not in
             {"secrets", "n_live", "n_copied", text.lower()}]
     helper_owner, helper_repository = free_names(df, "secret_owner", "secret_repository")
+    # Only hashes of the values leave the task that finds them.
+    hashed = F.transform(find_secrets(F.col(text)), lambda s: F.struct(
+        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+        F.sha2(s["value"], 256).alias("value_hash")))
     found = stored(df.select(
         *[F.col(f"`{c}`") for c in kept], F.col(owner).alias(helper_owner),
-        F.col(repository).alias(helper_repository), find_secrets(F.col(text)).alias("secrets"),
+        F.col(repository).alias(helper_repository), hashed.alias("secrets"),
         F.monotonically_increasing_id().alias(row)), "secrets")
     owners = ownership(found, "secrets", helper_repository, helper_owner)
     judged = (found.select(row, F.explode("secrets").alias("s"))
-              .select(row, F.sha2("s.value", 256).alias("value_hash"))
+              .select(row, "s.value_hash")
               .join(owners, "value_hash").groupBy(row)
               .agg(F.count_if(F.col("n_owners") <= max_owners).alias("n_live"),
                    F.count_if(F.col("n_owners") > max_owners).alias("n_copied")))
-    hashed = F.transform("secrets", lambda s: F.struct(
-        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-        F.sha2(s["value"], 256).alias("value_hash")))
     return (found.join(judged, row, "left")
-            .select(*[F.col(f"`{c}`") for c in kept], hashed.alias("secrets"),
+            .select(*[F.col(f"`{c}`") for c in kept], "secrets",
                     F.coalesce("n_live", F.lit(0)).alias("n_live"),
                     F.coalesce("n_copied", F.lit(0)).alias("n_copied")))

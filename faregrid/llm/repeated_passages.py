@@ -3,7 +3,7 @@
 Every string of 200 bytes is assigned to one anchor inside it, chosen by content,
 so equal strings have equal anchors. Neighbouring strings of one anchor form a
 segment. Whole segments are compared first; only where different segments share
-an anchor are their single strings compared.
+an anchor are their single strings compared, inside the task that gets the anchor.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from faregrid.session import ship_package
 PASSAGE = 200
 ANCHOR = 64
 PLACE = np.uint64(0xFFFFFFFF)
+#: With more different segments an anchor's strings are dealt out one by one, to many tasks.
+CROWDED = 2000
 
 
 class Hashes:
@@ -78,6 +80,65 @@ def _strings(length: int):
     return run
 
 
+def _pieces(length: int):
+    """The bytes of the listed segments of some texts, each with its anchor."""
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for a, b, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "text", "wanted"))):
+                body = text.encode()
+                rows += [(w["anchor"], a, b, w["first"], w["many"], body[w["first"]:w["last"] + length]) for w in wanted]
+            kinds = [pa.int64()] * 5 + [pa.binary()]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                                 names=["anchor", "a", "b", "first", "many", "piece"])
+    return run
+
+
+def _again_in(pieces: pa.Table, length: int) -> pa.RecordBatch:
+    """Runs of starts whose strings stand more than once in some pieces that hold all their anchors' strings."""
+    body = b"".join(pieces["piece"].to_pylist())
+    sizes = np.array([len(p) for p in pieces["piece"].to_pylist()])
+    count = sizes - length + 1
+    opens = np.cumsum(count) - count
+    piece = np.repeat(np.arange(len(sizes)), count)
+    step = np.arange(count.sum()) - opens[piece]
+    at = (np.cumsum(sizes) - sizes)[piece] + step
+    many = pieces["many"].to_numpy()
+    _, which = np.unique(Hashes(body).of(at, at + length), return_inverse=True)
+    again = (np.bincount(which, weights=many[piece])[which] > 1) & (many[piece] == 1)
+    first = again.copy()
+    first[1:] &= ~again[:-1] | (piece[1:] != piece[:-1])
+    last = again.copy()
+    last[:-1] &= ~again[1:] | (piece[1:] != piece[:-1])
+    source, origin = piece[first], pieces["first"].to_numpy()
+    text = pa.array(source)
+    return pa.RecordBatch.from_arrays(
+        [pieces["a"].combine_chunks().take(text), pieces["b"].combine_chunks().take(text),
+         pa.array((origin[source] + step[first]).astype(np.int32)),
+         pa.array((origin[source] + step[last]).astype(np.int32))], names=["a", "b", "first", "last"])
+
+
+def _compare_pieces(length: int):
+    """Compare the strings of pieces that come sorted by anchor; an anchor is never cut in two."""
+    def run(batches):
+        waiting = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            anchors = batch.column("anchor").to_numpy()
+            cut = int(np.searchsorted(anchors, anchors[-1]))
+            if waiting and (cut or waiting[-1].column("anchor")[-1].as_py() != anchors[0]):
+                yield _again_in(pa.Table.from_batches([*waiting, batch.slice(0, cut)]), length)
+                waiting = []
+            elif cut:
+                yield _again_in(pa.Table.from_batches([batch.slice(0, cut)]), length)
+            waiting.append(batch.slice(cut))
+        if waiting:
+            yield _again_in(pa.Table.from_batches(waiting), length)
+    return run
+
+
 def drop_repeated_passages(df: DataFrame, text: str = "text", identity: str = "doc_id",
                            length: int = PASSAGE) -> DataFrame:
     """Remove each byte that a string of ``length`` bytes covers which also starts elsewhere.
@@ -105,16 +166,25 @@ def drop_repeated_passages(df: DataFrame, text: str = "text", identity: str = "d
     distinct = stored(distinct, "distinct_segments")
     whole = (parts.join(distinct.filter("n > 1").select("anchor", "segment"), ["anchor", "segment"])
              .select("a", "b", "first", "last"))
-    wanted = (distinct.filter("mixed").select("one.*", F.when(F.col("n") > 1, 2).otherwise(1)
-                                              .cast("long").alias("many"))
-              .groupBy("a", "b").agg(F.collect_list(F.struct("first", "last", "many")).alias("wanted")))
+    mixed = distinct.filter("mixed").select("anchor", "one.*", F.when(F.col("n") > 1, 2).otherwise(1)
+                                            .cast("long").alias("many"))
+    crowded = mixed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > CROWDED).select("anchor")
+
+    def wanted(some: DataFrame) -> DataFrame:
+        return texts.join(some.groupBy("a", "b").agg(F.collect_list(F.struct("anchor", "first", "last", "many"))
+                                                     .alias("wanted")), ["a", "b"])
+
     ship_package(df.sparkSession)
-    strings = stored(texts.join(wanted, ["a", "b"]).mapInArrow(
+    pieces = wanted(mixed.join(crowded, "anchor", "left_anti")).mapInArrow(
+        _pieces(length), "anchor long, a long, b long, first long, many long, piece binary")
+    near = (pieces.repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(_compare_pieces(length), "a long, b long, first int, last int"))
+    strings = stored(wanted(mixed.join(crowded, "anchor", "left_semi")).mapInArrow(
         _strings(length), "a bigint, b bigint, start bigint, string bigint, many bigint"), "strings")
     again = strings.groupBy("string").agg(F.sum("many").alias("n")).filter("n > 1").select("string")
-    single = (strings.filter("many = 1").join(again, "string")
-              .select("a", "b", F.col("start").cast("int").alias("first"),
-                      F.col("start").cast("int").alias("last")))
+    start = F.col("start").cast("int")
+    single = near.union(strings.filter("many = 1").join(again, "string")
+                        .select("a", "b", start.alias("first"), start.alias("last")))
     ranges = (whole.union(single).groupBy("a", "b")
               .agg(F.collect_set(F.struct("first", "last")).alias(hits))
               .withColumnsRenamed({"a": first, "b": second}))

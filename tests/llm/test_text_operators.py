@@ -185,7 +185,9 @@ def test_scores_back_off(spark):
     assert got[2] == pytest.approx(got[1]) and got[3] is None
 
 
-def test_repeated_passages_match_plain_count(docs):
+@pytest.mark.parametrize("crowded", [0, repeated_passages.CROWDED])
+def test_repeated_passages_match_plain_count(docs, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
     got = repeated_passages.drop_repeated_passages(docs).collect()
     want = passages_kept(texts_of(docs))
     assert sorted((bytes(r.kept), r.n_spans) for r in got) == sorted(want)

@@ -2,7 +2,8 @@
 vehicles.
 
 A request table has ``request_id``, ``ts``, ``action`` (insert, update or
-deactivate), the target id for updates and deactivations, and the fields.
+deactivate, null from someone who is no admin), the target id for updates and
+deactivations, and the fields; :func:`catalog_requests` reads them from a log.
 Overwrites of one id apply in request order, so the last one decides each
 row's final values (``max_by`` over the request position); a deactivation
 changes only the active flag. Inserts get new
@@ -14,11 +15,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregrid.functions.text import text_in
+from faregrid.functions.text import text_in, text_is
 from faregrid.plans.sequencing import request_position
+from faregrid.sources.request_log import as_date, as_long, path_id, requests_at, with_body_fields
 from faregrid.sources.sinks import append_with_keys
 
 INACTIVE_WORDS = ["inactive", "blocked", "0", "false"]
+ACTIONS = {"POST": "insert", "PUT": "update", "DELETE": "deactivate"}
+#: For each table its key, and for each field of a request the body's name for it and its type.
+FIELDS = {
+    "schedules": ("schedule_id", {
+        "route_id": ("routeID", "bigint"), "vehicle_id": ("vehicleID", "bigint"),
+        "departure_time": ("departureTime", "timestamp_ntz"), "arrival_time": ("arrivalTime", "timestamp_ntz"),
+        "journey_date": ("journeyDate", "date"), "fare": ("fare", "decimal(10,2)"),
+        "available_seats": ("availableSeats", "int"), "status": ("status", "string")}),
+    "routes": ("route_id", {
+        "origin": ("Origin", "string"), "destination": ("Destination", "string"),
+        "distance_km": ("DistanceKM", "decimal(8,2)"), "distance": ("Distance", "decimal(8,2)"),
+        "base_fare": ("BaseFare", "decimal(10,2)"), "estimated_duration": ("EstimatedDuration", "decimal(8,2)"),
+        "is_active": ("Status", "string")}),
+    "vehicles": ("vehicle_id", {
+        "vehicle_name": ("VehicleName", "string"), "vehicle_type": ("VehicleType", "string"), "type": ("Type", "string"),
+        "total_seats": ("TotalSeats", "int"), "amenities": ("Amenities", "string"),
+        "registration_number": ("RegistrationNumber", "string"), "class": ("Class", "string"),
+        "is_active": ("Status", "string")}),
+}
+
+
+def catalog_requests(log: DataFrame, users: DataFrame, table: str) -> DataFrame:
+    """The logged inserts, overwrites and deactivations of schedules, routes or vehicles.
+
+    Fields that are absent, blank or unparseable are null. Trips are deactivated by
+    another job, which looks at their bookings, so their deletions are left out.
+    """
+    key, fields = FIELDS[table]
+    methods = ["POST", "PUT"] if table == "schedules" else list(ACTIONS)
+    pattern = rf"^/api/{table}/([0-9]+)$"
+    reqs = requests_at(log, prefix=f"/api/{table}").filter(
+        F.col("method").isin(methods) & F.when(F.col("method") == "POST", F.col("path") == f"/api/{table}")
+        .otherwise(F.col("path").rlike(pattern)))
+    admins = users.filter(text_is("role", "admin")).select("user_id", F.lit(True).alias("_admin"))
+    # The log's own status gives way to the body's.
+    reqs = with_body_fields(reqs.join(admins, "user_id", "left").drop("status"), *[name for name, _ in fields.values()])
+    typed = {"bigint": as_long, "date": as_date, "string": F.col}
+    action = F.coalesce(*[F.when(F.col("method") == m, a) for m, a in ACTIONS.items()])
+    return reqs.select("request_id", "ts", F.when(F.col("_admin"), action).alias("action"), path_id(pattern).alias(key), *[
+        (typed[kind](name) if kind in typed else F.trim(name).try_cast(kind)).alias(field)
+        for field, (name, kind) in fields.items()])
 
 
 def active_from_text(c) -> F.Column:
@@ -66,7 +109,7 @@ def upsert_schedules(requests: DataFrame, schedules: DataFrame):
     missing = F.lit(False)
     for c in required:
         missing = missing | F.col(c).isNull()
-    outcome = (F.when(~F.col("action").isin("insert", "update"), F.lit("invalid"))
+    outcome = (F.when(F.col("action").isNull(), F.lit("forbidden")).when(~F.col("action").isin("insert", "update"), F.lit("invalid"))
                .when(missing, F.lit("invalid"))
                .when(F.col("action") == "insert", F.lit("inserted"))
                .when(F.col("_known").isNull(), F.lit("unknown_id"))
@@ -97,7 +140,7 @@ def upsert_routes(requests: DataFrame, routes: DataFrame):
         .alias("base_fare"),
         F.when(deactivate, F.col("_old.estimated_duration"))
         .otherwise(F.col("estimated_duration")).alias("estimated_duration"))
-    outcome = (F.when(~F.col("action").isin("insert", "update", "deactivate"), F.lit("invalid"))
+    outcome = (F.when(F.col("action").isNull(), F.lit("forbidden")).when(~F.col("action").isin("insert", "update", "deactivate"), F.lit("invalid"))
                .when(F.col("action") != "insert",
                      F.when(F.col("_known").isNull(), F.lit("unknown_id"))
                      .when(deactivate, F.lit("deactivated"))
@@ -133,7 +176,7 @@ def upsert_vehicles(requests: DataFrame, vehicles: DataFrame):
         keep("class", F.col("class")))
     incomplete = (F.col("vehicle_name").isNull() | F.col("type").isNull()
                   | F.coalesce(F.col("total_seats") == 0, F.lit(True)))
-    outcome = (F.when(~F.col("action").isin("insert", "update", "deactivate"), F.lit("invalid"))
+    outcome = (F.when(F.col("action").isNull(), F.lit("forbidden")).when(~F.col("action").isin("insert", "update", "deactivate"), F.lit("invalid"))
                .when(F.col("action") != "insert",
                      F.when(F.col("_known").isNull(), F.lit("unknown_id"))
                      .when(deactivate, F.lit("deactivated"))

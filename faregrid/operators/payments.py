@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.functions.money import ledger_fee
 from faregrid.functions.text import text_is
 
 
@@ -42,3 +43,42 @@ def payment_reconciliation(payments: DataFrame, bookings: DataFrame) -> DataFram
             .filter("paid != expected")
             .select("booking_id", F.col("_b.status").alias("booking_status"), "expected", "paid",
                     (F.col("paid") - F.col("expected")).cast(money).alias("difference")))
+
+
+def refund_payments(cancellations: DataFrame, payments: DataFrame) -> DataFrame:
+    """The payments that cancelled bookings return, each with the request that cancelled the booking.
+
+    ``cancellations`` are outcomes of cancellation requests. Payments that were refunded
+    before give no row, and those of bookings cancelled earlier stay as they are.
+    """
+    done = cancellations.filter("outcome = 'cancelled'").select("booking_id", "request_id")
+    owed = payments.filter(~text_is("status", "refunded")).dropDuplicates(["booking_id", "paid_at"])
+    return owed.join(done, "booking_id").select("booking_id", "paid_at", "request_id", "amount")
+
+
+def apply_refunds(payments: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The next payments, with these refunds."""
+    paid_back = refunds.select("booking_id", "paid_at", F.lit("refunded").alias("_status"))
+    return (payments.join(paid_back, ["booking_id", "paid_at"], "left")
+            .withColumn("status", F.coalesce("_status", "status")).select(*payments.columns))
+
+
+def record_payments(new_bookings: DataFrame) -> DataFrame:
+    """A payment of the fare for each new booking, at the time of the booking."""
+    return new_bookings.select("booking_id", F.col("total_fare").alias("amount"), F.col("payment_method").alias("method"),
+                               F.lit("paid").alias("status"), F.col("booked_at").alias("paid_at"), "request_id")
+
+
+def seller_payouts(transfers: DataFrame, listings: DataFrame) -> DataFrame:
+    """What the platform owes each seller for the tickets resold in each month.
+
+    Swaps are no sales. A sale without a stored fee or payout gets them from its price.
+    """
+    swap = F.coalesce(F.col("payment_ref").startswith("SWAP:"), F.lit(False))
+    sold = (transfers.filter(text_is("transfer_status", "completed") & text_is("payment_status", "paid") & ~swap)
+            .join(listings.select("listing_id", "seller_id", "asking_price"), "listing_id"))
+    fee = F.coalesce("platform_fee", ledger_fee("asking_price"))
+    total = lambda c: F.sum(c).cast("decimal(20,2)")
+    return (sold.groupBy("seller_id", F.trunc(F.coalesce("completed_at", "requested_at"), "month").alias("payout_month"))
+            .agg(F.count(F.lit(1)).alias("tickets"), total(F.col("asking_price")).alias("price"), total(fee).alias("fees"),
+                 total(F.coalesce(F.col("seller_receives"), F.col("asking_price") - fee)).alias("payout")))

@@ -36,8 +36,10 @@ def book_tickets(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     out = bookings.book_tickets(bookings.booking_requests(t.api_requests), t.schedules,
                                 t.bookings, t.seat_holds)
-    return out.select("request_id", "user_id", "schedule_id", "seat_number", "journey_date",
-                      "total_fare", "outcome")
+    made = bookings.new_bookings(out, t.bookings).select("request_id", "booking_id", "ref_code")
+    return out.join(made, "request_id", "left").select(
+        "request_id", "user_id", "schedule_id", "seat_number", "journey_date", "total_fare", "outcome",
+        "booking_id", "ref_code")
 
 
 def join_waitlist(spark: SparkSession, location: str) -> DataFrame:
@@ -145,13 +147,25 @@ def single_use_codes(spark: SparkSession, location: str) -> DataFrame:
     return accounts.single_use_codes(accounts.code_events(Tables(spark, location).api_requests))
 
 
-def onboard_users(spark: SparkSession, location: str) -> DataFrame:
-    """Outcome of every logged registration and staff account."""
+def onboard_users(spark: SparkSession, location: str, require_code: bool = False) -> DataFrame:
+    """Outcome of every logged registration and staff account.
+
+    With ``require_code`` a rider must have verified a one-time code for the contact; the
+    codes of both logs count.
+    """
+    from pyspark.sql import functions as F
+
     from faregrid.operators import accounts
+    from faregrid.streaming.machines import CodeVerification
+    from faregrid.streaming.replay import replay_batch
 
     t = Tables(spark, location)
+    codes = None
+    if require_code:
+        events = accounts.code_events(t.api_requests.unionByName(t.action_requests))
+        codes = replay_batch(events.filter(F.col("key").isNotNull()), ["key"], CodeVerification, accounts.CODE_OUTPUT)
     out = accounts.onboard_users(accounts.registrations(
-        ("api_requests", t.api_requests), ("action_requests", t.action_requests)), t.users)
+        ("api_requests", t.api_requests), ("action_requests", t.action_requests)), t.users, codes, require_code)
     return out.select("log", "request_id", "outcome", "user_id", "role")
 
 
@@ -183,10 +197,82 @@ def build_notifications(spark: SparkSession, location: str) -> DataFrame:
 
 
 def maintain_inbox(spark: SparkSession, location: str) -> DataFrame:
-    """The notifications snapshot after the logged inbox actions (stand-in
-    notifications, one per booking, as there is no notifications table)."""
-    from faregrid.operators import notifications, reports
+    """The stored notifications after their owners' logged inbox actions."""
+    from faregrid.operators import notifications
+
+    t = Tables(spark, location)
+    return notifications.maintain_inbox(t.notifications, notifications.inbox_actions(t.action_requests))
+
+
+def _exchanges(t: Tables) -> DataFrame:
+    from faregrid.operators import exchanges
+
+    return exchanges.replay_exchanges(t.action_requests, t.ticket_exchange, t.bookings, t.users)
+
+
+def request_exchanges(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome of every logged request to exchange seats."""
+    return _exchanges(Tables(spark, location)).filter("kind = 'ask'").select(
+        "request_id", "requester_id", "receiver_id", "booking_id_from", "booking_id_to", "outcome")
+
+
+def resolve_exchanges(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome of every logged decision on an exchange, with the seats after an approval."""
+    return _exchanges(Tables(spark, location)).filter("kind = 'decide'").select(
+        "request_id", "exchange_id", "booking_id_from", "booking_id_to", "outcome", "seat_from", "seat_to")
+
+
+def exchange_report(spark: SparkSession, location: str) -> DataFrame:
+    """All exchanges as they stand after the logged requests: once overall, without a
+    ``party_id``, and once for each party."""
+    from pyspark.sql import functions as F
+
+    from faregrid.operators import exchanges
+
+    t = Tables(spark, location)
+    books, after = exchanges.apply_exchanges(t.bookings, t.ticket_exchange, _exchanges(t))
+    report = lambda **how: exchanges.exchange_report(after, books, t.users, t.schedules, t.routes, **how)
+    overall = report().withColumn("party_id", F.lit(None).cast("long"))
+    newest = [F.col("party_id").asc_nulls_first(), F.desc("requested_at"), F.desc("exchange_id")]
+    return report(per_user=True).unionByName(overall).orderBy(*newest)
+
+
+def _upsert(spark: SparkSession, location: str, table: str) -> DataFrame:
+    from faregrid.operators import catalog_changes
+
+    t = Tables(spark, location)
+    requests = catalog_changes.catalog_requests(t.action_requests, t.users, table)
+    return getattr(catalog_changes, f"upsert_{table}")(requests, t.load(table))[0]
+
+
+def upsert_schedules(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome of every logged insert or overwrite of a trip."""
+    return _upsert(spark, location, "schedules")
+
+
+def upsert_routes(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome of every logged insert, overwrite or deactivation of a route."""
+    return _upsert(spark, location, "routes")
+
+
+def upsert_vehicles(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome of every logged insert, overwrite or deactivation of a vehicle."""
+    return _upsert(spark, location, "vehicles")
+
+
+def refund_payments(spark: SparkSession, location: str) -> DataFrame:
+    """The payments that logged cancellations return, as ``snapshots.apply_cancellations`` writes them."""
+    from faregrid.operators import payments
+
+    t = Tables(spark, location)
+    cancelled = bookings.cancel_bookings(bookings.cancellations(t.api_requests), t.bookings, t.users, t.waitlist)
+    return payments.refund_payments(cancelled, t.payments)
+
+
+def record_payments(spark: SparkSession, location: str) -> DataFrame:
+    """A payment for each booking that logged requests create, as ``snapshots.apply_bookings`` writes them."""
+    from faregrid.operators import payments
 
     t = Tables(spark, location)
-    return notifications.maintain_inbox(reports.booking_notifications(t.bookings),
-                                        notifications.inbox_actions(t.api_requests))
+    booked = bookings.book_tickets(bookings.booking_requests(t.api_requests), t.schedules, t.bookings, t.seat_holds)
+    return payments.record_payments(bookings.new_bookings(booked, t.bookings))

@@ -247,3 +247,16 @@ def approx_fare_quantiles(spark: SparkSession, location: str) -> DataFrame:
 def segment_occupancy(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return analytics.segment_occupancy(t.bookings, t.schedules, t.route_stops)
+
+
+def seller_payouts(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return payments.seller_payouts(t.ticket_transfers, t.ticket_listings)
+
+
+def route_demand_forecast(spark: SparkSession, location: str, cutoff=None) -> DataFrame:
+    """Seats that each active route is expected to sell in the fortnight from ``cutoff`` on."""
+    from faregrid.operators import forecast
+
+    t = Tables(spark, location)
+    return forecast.route_demand_forecast(t.bookings, t.schedules, t.routes, cutoff)

@@ -5,7 +5,8 @@ them), builds the next version of each table it changes, and writes the
 outcomes and those tables under ``out`` (one folder per table) with
 ``write_once``: a folder already committed by an earlier, interrupted run is
 kept, a partial one is left alone and written afresh beside it, so a rerun
-writes no row twice. The returned paths name the committed copies.
+writes no row twice. The returned paths name the committed copies. A folder belongs
+to the job that first wrote to it; another job there stops with an error.
 
 The next job reads them with ``location=[out, location]``: changed tables come
 from ``out``, the others from where they were.
@@ -16,21 +17,27 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from faregrid.operators import (accounts, admin, bookings, holds, resale, timetable, waitlist)
+from faregrid.operators import (accounts, admin, bookings, holds, payments, resale, timetable,
+                                waitlist)
 from faregrid.plans.defaults import DEFAULT_AS_OF
 from faregrid.session import run_folder
-from faregrid.sources.sinks import write_once
+from faregrid.sources.sinks import claim_folder, write_once
 from faregrid.sources.tables import Tables, table_path
 
 
 def write_snapshots(spark: SparkSession, out: str, tables: dict) -> dict:
-    """Write every DataFrame of ``tables`` under ``out``; return the paths."""
+    """Write every DataFrame of ``tables`` under ``out``; return the paths.
+
+    The outcomes come last, so a folder that has them has the whole set.
+    """
+    tables = dict(sorted(tables.items(), key=lambda item: item[0] == "outcomes"))
     return {name: write_once(spark, df, table_path(out, name))
             for name, df in tables.items()}
 
 
 def _run(spark, out, job, outcomes: DataFrame, build) -> dict:
     out = out or run_folder(spark, job)
+    claim_folder(spark, out, job)
     outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return write_snapshots(spark, out, {"outcomes": outcomes, **build(outcomes)})
@@ -45,7 +52,8 @@ def apply_cancellations(spark: SparkSession, location: str, out: str | None = No
 
     def build(o):
         b, s, w = bookings.apply_cancellations(t.bookings, t.schedules, t.waitlist, o)
-        return {"bookings": b, "schedules": s, "waitlist": w}
+        refunds = payments.refund_payments(o, t.payments)
+        return {"bookings": b, "schedules": s, "waitlist": w, "payments": payments.apply_refunds(t.payments, refunds)}
     return _run(spark, out, "cancel_bookings", outcomes, build)
 
 
@@ -57,8 +65,9 @@ def apply_bookings(spark: SparkSession, location: str, out: str | None = None) -
 
     def build(o):
         booked = o.filter("outcome = 'booked'")
-        return {"bookings": t.bookings.unionByName(
-                    bookings.new_bookings(o, t.bookings).select(*t.bookings.columns)),
+        made = bookings.new_bookings(o, t.bookings)
+        return {"bookings": t.bookings.unionByName(made.select(*t.bookings.columns)),
+                "payments": t.payments.unionByName(payments.record_payments(made).drop("request_id")),
                 "schedules": bookings.take_seats(t.schedules, booked),
                 "seat_holds": bookings.release_booked_holds(t.seat_holds, booked)}
     return _run(spark, out, "book_tickets", outcomes, build)

@@ -61,6 +61,22 @@ def is_committed(spark, path: str) -> bool:
     return not fs.getFileStatus(p).isDirectory() or fs.exists(marker)
 
 
+def claim_folder(spark, folder: str, job: str) -> None:
+    """Take a folder for the results of one job.
+
+    A job that finds another one's tables there would keep them as its own, so it stops.
+    An earlier, interrupted run of the same job goes on.
+    """
+    fs, path = _fs_and_path(spark, folder.rstrip("/"))
+    claims = fs.globStatus(_fs_and_path(spark, f"{folder.rstrip('/')}/_written_by_*")[1]) or []
+    owners = {claim.getPath().getName().removeprefix("_written_by_") for claim in claims}
+    if owners - {job}:
+        raise FileExistsError(f"{folder} holds the tables of {sorted(owners - {job})}; {job} needs a folder of its own")
+    if not owners:
+        fs.mkdirs(path)
+        fs.createNewFile(_fs_and_path(spark, f"{folder.rstrip('/')}/_written_by_{job}")[1])
+
+
 def committed_copy(spark, target: str) -> str | None:
     """The folder holding the committed copy of ``target``: the target
     itself, or a retry folder written beside it; None if there is none."""

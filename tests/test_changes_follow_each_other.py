@@ -130,3 +130,26 @@ def test_streams_go_on_after_a_default_run(spark, scratch_dir, name):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     want = getattr(streams, f"{name}_batch")(spark, sf_dir("0.001")).select(*got[0].__fields__).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def test_payments_follow_bookings_and_cancellations(spark, scratch_dir):
+    from faregrid.plans import changes
+
+    location = sf_dir("0.01")
+    booked = spark.read.parquet(snapshots.apply_bookings(spark, location, f"{scratch_dir}/a")["payments"])
+    old = spark.read.parquet(f"{location}/payments.parquet")
+    assert booked.count() == old.count() + changes.record_payments(spark, location).count() > old.count()
+    refunds = changes.refund_payments(spark, location)
+    paid = spark.read.parquet(snapshots.apply_cancellations(spark, location, f"{scratch_dir}/b")["payments"])
+    assert paid.join(refunds, ["booking_id", "paid_at"]).filter("status = 'refunded'").count() == refunds.count() > 0
+    assert paid.count() == old.count()
+
+
+def test_a_folder_belongs_to_one_job(spark, scratch_dir):
+    import pytest
+
+    location = sf_dir("0.001")
+    first = snapshots.apply_waitlist_exits(spark, location, f"{scratch_dir}/out")
+    assert snapshots.apply_waitlist_exits(spark, location, f"{scratch_dir}/out") == first
+    with pytest.raises(FileExistsError):
+        snapshots.apply_waitlist_joins(spark, location, f"{scratch_dir}/out")

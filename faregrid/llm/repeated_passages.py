@@ -160,8 +160,10 @@ def drop_repeated_passages(df: DataFrame, text: str = "text", identity: str = "d
         F.col("s.firsts").alias("first"), F.col("s.lasts").alias("last")), "segments")
     shared = (parts.groupBy("anchor").agg(F.min("segment").alias("x"), F.max("segment").alias("y"),
                                           F.count(F.lit(1)).alias("n")).filter("n > 1"))
-    distinct = (parts.join(shared.select("anchor", (F.col("x") != F.col("y")).alias("mixed")), "anchor")
-                .groupBy("anchor", "segment", "mixed")
+    # Few segments share their anchor; only these go on.
+    parts = stored(parts.join(shared.select("anchor", (F.col("x") != F.col("y")).alias("mixed")), "anchor"),
+                   "shared_segments")
+    distinct = (parts.groupBy("anchor", "segment", "mixed")
                 .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("a", "b", "first", "last")).alias("one")))
     distinct = stored(distinct, "distinct_segments")
     whole = (parts.join(distinct.filter("n > 1").select("anchor", "segment"), ["anchor", "segment"])

@@ -42,21 +42,19 @@ def route_demand_forecast(bookings: DataFrame, schedules: DataFrame, routes: Dat
     day = F.lit(cutoff)
     demand = daily_demand(bookings, schedules)
     past = demand.filter(F.col("journey_date") < day)
-    rate = past.agg((F.sum("seats") / F.sum("trips")).alias("common"))
+    common = past.agg(F.sum("seats") / F.sum("trips")).scalar()
     own = past.groupBy("route_id").agg(F.sum("seats").alias("route_seats"), F.sum("trips").alias("route_trips"))
-    shrunk = ((F.coalesce("route_seats", F.lit(0)) + TRIPS_TO_TRUST * F.col("common"))
+    shrunk = ((F.coalesce("route_seats", F.lit(0)) + TRIPS_TO_TRUST * common)
               / (F.coalesce("route_trips", F.lit(0)) + TRIPS_TO_TRUST))
-    # One row joins all: the common rate is a single number.
-    expected = past.join(own, "route_id").join(F.broadcast(rate)).withColumn("expected", F.col("trips") * shrunk)
+    expected = past.join(own, "route_id").withColumn("expected", F.col("trips") * shrunk)
     effect = (F.sum("seats") + SEATS_TO_TRUST) / (F.sum("expected") + SEATS_TO_TRUST)
     weekdays = expected.groupBy(F.weekday("journey_date").alias("weekday")).agg(effect.alias("weekday_effect"))
-    recent = expected.filter(F.col("journey_date") >= F.date_sub(day, RECENT_DAYS)).agg(effect.alias("recent_effect"))
+    recent = expected.filter(F.col("journey_date") >= F.date_sub(day, RECENT_DAYS)).agg(effect).scalar()
     days = F.explode(F.sequence(day, F.date_add(day, HORIZON_DAYS - 1)))
     rows = (routes.filter("is_active").select("route_id", days.alias("journey_date"))
             .join(demand, ["route_id", "journey_date"], "left").join(own, "route_id", "left")
-            .withColumn("weekday", F.weekday("journey_date")).join(weekdays, "weekday", "left")
-            .join(F.broadcast(rate)).join(F.broadcast(recent)))
+            .withColumn("weekday", F.weekday("journey_date")).join(weekdays, "weekday", "left"))
     forecast = (F.coalesce("trips", F.lit(0)) * shrunk * F.coalesce("weekday_effect", F.lit(1.0))
-                * F.coalesce("recent_effect", F.lit(1.0)))
+                * F.coalesce(recent, F.lit(1.0)))
     return rows.select("route_id", "journey_date", F.coalesce(forecast, F.lit(0.0)).alias("forecast"),
                        F.coalesce("seats", F.lit(0)).alias("actual"))

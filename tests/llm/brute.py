@@ -1,6 +1,7 @@
 """Plain versions of the text operators, to compare results with."""
 
 import hashlib
+import math
 import re
 from collections import Counter
 
@@ -50,3 +51,23 @@ def passages_kept(texts, length=200):
 def word_runs(text, size=5):
     words = re.findall(r"[^\W_]+", text.lower())
     return {tuple(words[i:i + size]) for i in range(max(len(words) - size, 0) + 1)}
+
+
+def model_scores(texts, order=3, min_count=2, factor=0.4):
+    """The mean log score of each text's words by counts of word tuples; None without words."""
+    split = [tuple("".join(c.lower()[0] if c.isalnum() else " " for c in t or "").split()) for t in texts]
+    counts = Counter(w[i:i + n] for w in split for n in range(1, order + 1) for i in range(len(w) - n + 1))
+    n_words = sum(map(len, split))
+
+    def score(run):
+        if len(run) == 1:
+            return math.log(counts[run] / n_words)
+        if counts[run] >= min_count:
+            return math.log(counts[run] / counts[run[:-1]])
+        return math.log(factor) + score(run[1:])
+
+    def word(words, end):
+        run = words[max(0, end - order):end]
+        return score(run) + (order - len(run)) * math.log(factor)
+
+    return [sum(word(w, i + 1) for i in range(len(w))) / len(w) if w else None for w in split]

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 from brute import lines_kept, passages_kept, secrets, sha, word_runs
+from brute import model_scores as plain_scores
 from pyspark.sql import functions as F
 
 from faregrid.llm import (benchmark_leaks, byte_tokens, chat, language, line_dedup, model_scores,
@@ -185,6 +186,16 @@ def test_scores_back_off(spark):
     assert got[2] == pytest.approx(got[1]) and got[3] is None
 
 
+@pytest.mark.parametrize("block", [model_scores.BLOCK, 2000])
+def test_scores_match_plain_counts(docs, monkeypatch, block):
+    monkeypatch.setattr(model_scores, "BLOCK", block)
+    got = [r.lm_score for r in model_scores.score_documents(docs).collect()]
+    want = plain_scores(texts_of(docs))
+    assert got.count(None) == want.count(None)
+    known = lambda scores: sorted(s for s in scores if s is not None)
+    assert known(got) == pytest.approx(known(want))
+
+
 @pytest.mark.parametrize("crowded", [0, repeated_passages.CROWDED])
 def test_repeated_passages_match_plain_count(docs, monkeypatch, crowded):
     monkeypatch.setattr(repeated_passages, "CROWDED", crowded)

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from faregrid.plans.sequencing import sequence_rows
 from faregrid.sources.request_log import path_id, requests_at
+from faregrid.sources.sinks import append_with_keys
 
 NOTIFICATION_COLUMNS = ["user_id", "type", "message", "meta", "is_read", "created_at",
                         "source_request_id"]
+SENT_ORDER = ["created_at", "source_request_id", "type", "user_id"]
 
 
 def _note(df: DataFrame, user, kind: str, message, meta: list) -> DataFrame:
@@ -25,11 +27,17 @@ def _note(df: DataFrame, user, kind: str, message, meta: list) -> DataFrame:
         F.col("ts").alias("created_at"), F.col("request_id").alias("source_request_id"))
 
 
-def build_notifications(booked: DataFrame | None = None, cancelled: DataFrame | None = None,
-                        promoted: DataFrame | None = None, listed: DataFrame | None = None,
-                        bought: DataFrame | None = None, swapped: DataFrame | None = None
-                        ) -> DataFrame:
-    """Notification rows fanned out from job outcomes, numbered in time order.
+def promoted_riders(cancelled: DataFrame, waitlist: DataFrame) -> DataFrame:
+    """The waiting riders whom cancellations moved up, with their trips."""
+    return (cancelled.filter(F.col("promoted_waitlist_id").isNotNull())
+            .select("request_id", "ts", F.col("promoted_waitlist_id").alias("waitlist_id"))
+            .join(waitlist.select("waitlist_id", "user_id", "schedule_id", "journey_date"), "waitlist_id"))
+
+
+def fan_out(booked: DataFrame | None = None, cancelled: DataFrame | None = None,
+            promoted: DataFrame | None = None, listed: DataFrame | None = None,
+            bought: DataFrame | None = None, swapped: DataFrame | None = None) -> DataFrame:
+    """Notification rows for job outcomes, without ids.
 
     - ``booked``: new bookings (booking_id, user_id, seat_number, ts, request_id)
       -> booking_confirmed to the rider.
@@ -79,12 +87,28 @@ def build_notifications(booked: DataFrame | None = None, cancelled: DataFrame |
                                                F.col("listing_id")),
                                [F.col("listing_id").alias("listingID"),
                                 F.col("transfer_id").alias("transferID")]))
-    rows = reduce(DataFrame.unionByName, parts)
-    numbered = sequence_rows(rows, ["created_at", "source_request_id", "type", "user_id"],
-                             name="notification_id")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def build_notifications(**outcomes: DataFrame) -> DataFrame:
+    """The rows of ``fan_out``, numbered in time order."""
+    numbered = sequence_rows(fan_out(**outcomes), SENT_ORDER, name="notification_id")
     return numbered.select("notification_id", *NOTIFICATION_COLUMNS)
 
 
+def send_notifications(stored: DataFrame, **outcomes: DataFrame) -> DataFrame:
+    """The next notifications table: the stored rows and those of ``fan_out``.
+
+    A notification is known by its rider, type, message and the time of the request that
+    caused it. One that is stored already isn't sent again, so a job may run twice.
+    """
+    known_by = ["user_id", "type", "message", "created_at"]
+    new = fan_out(**outcomes).filter(F.col("user_id").isNotNull())
+    sent = stored.join(new.select(*known_by), known_by, "left_semi").select(*known_by)
+    numbered = append_with_keys(stored, new.join(sent, known_by, "left_anti"), "notification_id", SENT_ORDER)
+    return stored.unionByName(numbered.select(*stored.columns))
+
+
 READ_ONE = r"^/api/notifications/([0-9]+)/read$"
 
 

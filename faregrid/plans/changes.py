@@ -183,17 +183,14 @@ def build_notifications(spark: SparkSession, location: str) -> DataFrame:
                               t.seat_holds), t.bookings).withColumn("ts", F.col("booked_at"))
     cancelled = bookings.cancel_bookings(bookings.cancellations(log), t.bookings, t.users,
                                          t.waitlist)
-    promoted = (cancelled.filter(F.col("promoted_waitlist_id").isNotNull())
-                .select("request_id", "ts", F.col("promoted_waitlist_id").alias("waitlist_id"))
-                .join(t.waitlist.select("waitlist_id", "user_id", "schedule_id", "journey_date"),
-                      "waitlist_id"))
+    promoted = notifications.promoted_riders(cancelled, t.waitlist)
     listed = resale.list_tickets(resale.listing_requests(log), t.bookings, t.ticket_listings)
     bought = resale.buy_listings(resale.purchase_requests(log), t.ticket_listings,
                                  t.ticket_transfers)
     swapped = resale.resolve_swaps(resale.swap_decisions(log), t.ticket_transfers,
                                    t.ticket_listings, t.bookings)
-    return notifications.build_notifications(booked, cancelled, promoted, listed, bought,
-                                             swapped)
+    return notifications.build_notifications(booked=booked, cancelled=cancelled, promoted=promoted,
+                                             listed=listed, bought=bought, swapped=swapped)
 
 
 def maintain_inbox(spark: SparkSession, location: str) -> DataFrame:

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from faregrid.operators import (accounts, admin, bookings, holds, payments, resale, timetable,
-                                waitlist)
+from faregrid.operators import (accounts, admin, bookings, holds, notifications, payments, resale,
+                                timetable, waitlist)
 from faregrid.plans.defaults import DEFAULT_AS_OF
 from faregrid.session import run_folder
 from faregrid.sources.sinks import claim_folder, write_once
@@ -53,7 +53,9 @@ def apply_cancellations(spark: SparkSession, location: str, out: str | None = No
     def build(o):
         b, s, w = bookings.apply_cancellations(t.bookings, t.schedules, t.waitlist, o)
         refunds = payments.refund_payments(o, t.payments)
-        return {"bookings": b, "schedules": s, "waitlist": w, "payments": payments.apply_refunds(t.payments, refunds)}
+        promoted = notifications.promoted_riders(o, t.waitlist)
+        return {"bookings": b, "schedules": s, "waitlist": w, "payments": payments.apply_refunds(t.payments, refunds),
+                "notifications": notifications.send_notifications(t.notifications, cancelled=o, promoted=promoted)}
     return _run(spark, out, "cancel_bookings", outcomes, build)
 
 
@@ -68,6 +70,8 @@ def apply_bookings(spark: SparkSession, location: str, out: str | None = None) -
         made = bookings.new_bookings(o, t.bookings)
         return {"bookings": t.bookings.unionByName(made.select(*t.bookings.columns)),
                 "payments": t.payments.unionByName(payments.record_payments(made).drop("request_id")),
+                "notifications": notifications.send_notifications(
+                    t.notifications, booked=made.withColumnRenamed("booked_at", "ts")),
                 "schedules": bookings.take_seats(t.schedules, booked),
                 "seat_holds": bookings.release_booked_holds(t.seat_holds, booked)}
     return _run(spark, out, "book_tickets", outcomes, build)
@@ -126,6 +130,7 @@ def apply_listings(spark: SparkSession, location: str, out: str | None = None) -
         return {"ticket_listings": t.ticket_listings.unionByName(
                     resale.new_listing_rows(o, t.ticket_listings)),
                 "bookings": resale.apply_listings(t.bookings, o),
+                "notifications": notifications.send_notifications(t.notifications, listed=o),
                 "waitlist": waitlist.apply_promotions(t.waitlist, alerted,
                                                       "marketplace_notified")}
     return _run(spark, out, "list_tickets", outcomes, build)
@@ -139,7 +144,8 @@ def apply_purchases(spark: SparkSession, location: str, out: str | None = None)
     def build(o):
         listings, books, transfers = resale.apply_purchases(
             t.ticket_listings, t.bookings, t.ticket_transfers, o)
-        return {"ticket_listings": listings, "bookings": books, "ticket_transfers": transfers}
+        return {"ticket_listings": listings, "bookings": books, "ticket_transfers": transfers,
+                "notifications": notifications.send_notifications(t.notifications, bought=o)}
     return _run(spark, out, "buy_listings", outcomes, build)
 
 
@@ -162,7 +168,8 @@ def apply_swap_decisions(spark: SparkSession, location: str, out: str | None = N
     def build(o):
         listings, books, transfers = resale.apply_swap_decisions(
             t.ticket_listings, t.bookings, t.ticket_transfers, o)
-        return {"ticket_listings": listings, "bookings": books, "ticket_transfers": transfers}
+        return {"ticket_listings": listings, "bookings": books, "ticket_transfers": transfers,
+                "notifications": notifications.send_notifications(t.notifications, swapped=o)}
     return _run(spark, out, "resolve_swaps", outcomes, build)
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from conftest import sf_dir
 
-from faregrid.operators import admin, bookings, pricing, resale
+from faregrid.operators import admin, bookings, notifications, pricing, resale
 from faregrid.plans import snapshots, streams
 from faregrid.plans.search import export_search_documents
 from faregrid.sources.schemas import SCHEMAS
@@ -153,3 +153,24 @@ def test_a_folder_belongs_to_one_job(spark, scratch_dir):
     assert snapshots.apply_waitlist_exits(spark, location, f"{scratch_dir}/out") == first
     with pytest.raises(FileExistsError):
         snapshots.apply_waitlist_joins(spark, location, f"{scratch_dir}/out")
+
+
+@pytest.mark.parametrize("job, types", [
+    (snapshots.apply_bookings, {"booking_confirmed"}),
+    (snapshots.apply_cancellations, {"booking_cancelled", "waitlist_notified"}),
+    (snapshots.apply_listings, {"transfer_listed"}),
+    (snapshots.apply_purchases, {"transfer_completed"})])
+def test_jobs_notify_riders_once(spark, scratch_dir, job, types):
+    location = sf_dir("0.01")
+    old, out = Tables(spark, location).notifications, f"{scratch_dir}/first"
+    paths = job(spark, location, out)
+    notes = Tables(spark, [out, location]).notifications
+    new = notes.join(old, "notification_id", "left_anti")
+    assert {r.type for r in new.select("type").distinct().collect()} <= types and new.count() > 0
+    assert notes.count() == old.count() + new.count() == notes.select("notification_id").distinct().count()
+    # The same outcomes once more, on top of what was sent.
+    outcomes = spark.read.parquet(paths["outcomes"])
+    kind = {"apply_cancellations": "cancelled", "apply_listings": "listed", "apply_purchases": "bought"}
+    if job.__name__ in kind:
+        again = notifications.send_notifications(notes, **{kind[job.__name__]: outcomes})
+        assert again.count() == notes.count()

@@ -41,6 +41,12 @@ def read_log_stream(spark: SparkSession, folder: str, file_glob: str = "api_requ
     return reader.parquet(folder)
 
 
+def read_log_files(spark: SparkSession, folder: str, file_glob: str = "api_requests*.parquet") -> DataFrame:
+    """The files of ``read_log_stream`` as a plain table."""
+    return (spark.read.schema(SCHEMAS["api_requests"]).option("pathGlobFilter", file_glob)
+            .parquet(folder))
+
+
 def write_end_marker(spark: SparkSession, folder: str) -> None:
     """Add the end marker file to ``folder``."""
     row = [(-1, END_MARKER_TS, END_MARKER_PATH, None, "END", END_MARKER_PATH, 0, None)]

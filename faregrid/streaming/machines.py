@@ -202,44 +202,3 @@ class SeatHolds:
     @staticmethod
     def matters_until(state):
         return EPOCH + timedelta(microseconds=max(state["ends"])) if state["ends"] else NEVER
-
-
-API_LIMIT = 200
-AUTH_LIMIT = 20
-WINDOW_MINUTES = 15
-
-
-class RateLimitWindow:
-    """Per (client, 15-minute window): requests counted in time order.
-
-    The 201st and later requests of a window are over the limit; among the
-    others, the 21st and later auth requests are over the auth limit. A
-    window's state can be dropped once the watermark has passed its end.
-    """
-
-    output_fields = ["request_id", "client", "window_start", "outcome"]
-    state_fields = "requests int, auth int, window_end timestamp_ntz"
-
-    @staticmethod
-    def initial():
-        return {"requests": 0, "auth": 0, "window_end": None}
-
-    @staticmethod
-    def step(state, e):
-        out = {"request_id": e["request_id"], "client": e["client"],
-               "window_start": e["window_start"], "outcome": "ok"}
-        requests = state["requests"] + 1
-        auth = state["auth"]
-        if requests > API_LIMIT:
-            out["outcome"] = "over_limit"
-        elif e["is_auth"]:
-            auth += 1
-            if auth > AUTH_LIMIT:
-                out["outcome"] = "auth_over_limit"
-        end = e["window_start"] + timedelta(minutes=WINDOW_MINUTES)
-        return {"requests": requests, "auth": auth, "window_end": end}, out
-
-    @staticmethod
-    def matters_until(state):
-        """A window that has closed sees no more requests."""
-        return state["window_end"]

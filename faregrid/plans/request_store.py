@@ -11,6 +11,7 @@ chain of requests that wait for another trip, however large the tables are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -148,6 +149,13 @@ def _state(t: Tables) -> DataFrame:
     return out
 
 
+def row_dicts(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch as ``to_pylist`` gives them, converted a column at a time, which is several times faster."""
+    columns = [c.to_pandas(integer_object_nulls=True, timestamp_as_object=True).tolist() for c in batch.columns]
+    names = batch.schema.names
+    return (dict(zip(names, row)) for row in zip(*columns))
+
+
 def _replay(rows: DataFrame) -> DataFrame:
     """Replay the trips of some rows: stored rows first, then requests and letters in order.
 
@@ -159,7 +167,7 @@ def _replay(rows: DataFrame) -> DataFrame:
     def run(batches):
         store, out = None, []
         for batch in batches:
-            for e in batch.to_pylist():
+            for e in row_dicts(batch):
                 if store is None or store.home != e["home"]:
                     out += store.finish() if store else []
                     store = TripStore(e["home"])

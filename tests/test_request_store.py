@@ -5,6 +5,7 @@ import json
 import random
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from conftest import sf_dir
 from plain_store import PlainStore
@@ -117,3 +118,16 @@ def test_written_tables_load_again_and_stay(spark, scratch_dir):
     assert request_store.outcomes(done).count() == 0
     for name, table in request_store.next_tables(after, done).items():
         assert table.exceptAll(after.load(name)).isEmpty() and after.load(name).exceptAll(table).isEmpty(), name
+
+
+def test_rows_of_a_batch_keep_their_values():
+    """Large ids beside nulls stay exact, and times outside the range of nanoseconds stay times."""
+    schema = pa.schema([("id", pa.int64()), ("ts", pa.timestamp("us")), ("day", pa.date32()),
+                        ("amount", pa.decimal128(12, 2)), ("text", pa.string())])
+    rows = [{"id": 2**62 + 1, "ts": dt.datetime(1, 1, 1, 0, 0, 0, 7), "day": dt.date(9999, 12, 31),
+             "amount": Decimal("0.10"), "text": ""},
+            dict.fromkeys(schema.names)]
+    for some in (rows, rows[:1], rows[1:], []):
+        found = list(request_store.row_dicts(pa.RecordBatch.from_pylist(some, schema)))
+        assert found == some
+        assert [[type(v) for v in r.values()] for r in found] == [[type(v) for v in r.values()] for r in some]
